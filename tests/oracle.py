@@ -1,0 +1,88 @@
+"""Compare a Spark result with a SQL text run on DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ("rides", "drivers", "riders", "ride_reviews", "demographics")
+
+
+def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    import numpy as np
+
+    if v is None or v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
+        return round(v, 6)
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
+        return int(v)
+    return v
+
+
+def rows_of(df: pd.DataFrame) -> list[tuple]:
+    return [tuple(_norm(x) for x in rec) for rec in df.astype(object).itertuples(index=False, name=None)]
+
+
+def _key(row):
+    def part(x):
+        if x is None:
+            return (0, "", 0)
+        if isinstance(x, (int, float)) and not isinstance(x, bool):
+            return (1, "num", float(x))
+        return (2, type(x).__name__, x)
+
+    return tuple(part(x) for x in row)
+
+
+def assert_same(spark_df, data_dir: str, sql: str, ordered: bool = False) -> None:
+    got = spark_df.toPandas()
+    want = duckdb_result(data_dir, sql)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    g, w = rows_of(got), rows_of(want)
+    assert len(g) == len(w), (len(g), len(w))
+    if not ordered:
+        g, w = sorted(g, key=_key), sorted(w, key=_key)
+    for a, b in zip(g, w):
+        assert _close(a, b), (a, b)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return abs(float(a) - float(b)) <= 1e-6 * max(1.0, abs(float(b)))
+    return a == b
