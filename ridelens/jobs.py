@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.plans import exploration as ex
 from ridelens.plans import profiles as pr
+from ridelens.plans import quality as qa
+from ridelens.session import output_root
+from ridelens.sources.tables import csv_round_trip, read_table, read_tables
 from ridelens.sources.tables import load_ride_tables as _load_ride_tables
-from ridelens.sources.tables import read_table
 
 # Age checks are pinned to this date so that results repeat from day to day.
 DEFAULT_AS_OF = "2023-07-01"
@@ -212,3 +214,53 @@ def high_rating_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     (rides,) = _t(spark, data_dir, "rides")
     return pr.rating_label_crosstab(rides)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def validate_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    rides, drivers, riders = _t(spark, data_dir, "rides", "drivers", "riders")
+    return qa.validate_rides(rides, drivers, riders)
+
+
+def clean_rides(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Build (or upsert into) the clean rides table and return its newest snapshot.
+
+    Writes ``clean/`` and ``quarantine/`` under a new snapshot of
+    ``table_root`` (default: a new folder under ``spark.checkpoint.dir``).
+    """
+    rides, drivers, riders = _t(spark, data_dir, "rides", "drivers", "riders")
+    root = table_root or output_root(spark, "clean_rides")
+    qa.write_clean_rides(spark, rides, drivers, riders, root)
+    return qa.read_clean_rides(spark, root)
+
+
+def duplicate_ride_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    (rides,) = _t(spark, data_dir, "rides")
+    return qa.duplicate_ride_audit(rides)
+
+
+def column_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.column_null_audit(read_tables(spark, data_dir))
+
+
+def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.referential_integrity_audit(read_tables(spark, data_dir))
+
+
+def build_joined_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the denormalised ride table to ``out_dir`` (default: new shared folder) and read it back."""
+    rides, drivers, riders, reviews, demographics = _t(
+        spark, data_dir, "rides", "drivers", "riders", "ride_reviews", "demographics"
+    )
+    target = out_dir or output_root(spark, "joined_all")
+    qa.build_joined_all(rides, drivers, riders, reviews, demographics).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def read_csv_inferred(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export riders to a headed CSV folder and read it back with inferred types."""
+    (riders,) = _t(spark, data_dir, "riders")
+    target = out_dir or output_root(spark, "riders_csv")
+    return csv_round_trip(spark, riders, target)
