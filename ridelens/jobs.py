@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.plans import exploration as ex
 from ridelens.plans import profiles as pr
 from ridelens.plans import quality as qa
+from ridelens.plans import reviews as rv
 from ridelens.session import output_root
 from ridelens.sources.tables import csv_round_trip, read_table, read_tables
 from ridelens.sources.tables import load_ride_tables as _load_ride_tables
@@ -264,3 +265,51 @@ def read_csv_inferred(spark: SparkSession, data_dir: str, out_dir: str | None =
     (riders,) = _t(spark, data_dir, "riders")
     target = out_dir or output_root(spark, "riders_csv")
     return csv_round_trip(spark, riders, target)
+
+
+# ---------------------------------------------------------------- review text
+
+
+def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    (reviews,) = _t(spark, data_dir, "ride_reviews")
+    return rv.review_tokens(reviews)
+
+
+def review_tokens_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    (reviews,) = _t(spark, data_dir, "ride_reviews")
+    return rv.review_tokens_without_stop_words(reviews)
+
+
+def review_token_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    (reviews,) = _t(spark, data_dir, "ride_reviews")
+    return rv.review_token_preview(reviews)
+
+
+def top_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    (reviews,) = _t(spark, data_dir, "ride_reviews")
+    return rv.top_review_terms(reviews)
+
+
+def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    (reviews,) = _t(spark, data_dir, "ride_reviews")
+    return rv.review_term_counts(reviews)
+
+
+def keyword_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews, rides = _t(spark, data_dir, "ride_reviews", "rides")
+    return rv.keyword_rating_effect(reviews, rides)
+
+
+def review_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews, rides = _t(spark, data_dir, "ride_reviews", "rides")
+    return rv.review_keyword_report(reviews, rides)
+
+
+def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews, rides = _t(spark, data_dir, "ride_reviews", "rides")
+    return rv.review_length_by_rating(reviews, rides)
+
+
+def approx_top_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    (reviews,) = _t(spark, data_dir, "ride_reviews")
+    return rv.approx_top_review_terms(reviews)
