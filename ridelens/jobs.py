@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.plans import exploration as ex
+from ridelens.plans import modeling as md
 from ridelens.plans import profiles as pr
 from ridelens.plans import quality as qa
 from ridelens.plans import reviews as rv
@@ -313,3 +314,77 @@ def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     (reviews,) = _t(spark, data_dir, "ride_reviews")
     return rv.approx_top_review_terms(reviews)
+
+
+# ---------------------------------------------------------------- models
+
+
+def _sources(spark: SparkSession, data_dir: str) -> md.Sources:
+    rides, drivers, reviews, demographics = _t(spark, data_dir, "rides", "drivers", "ride_reviews", "demographics")
+    return md.Sources(rides, drivers, reviews, demographics)
+
+
+def ride_feature_vectors(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.ride_feature_vectors(_sources(spark, data_dir), as_of)
+
+
+def keyed_train_test_split(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.keyed_train_test_split(_sources(spark, data_dir), as_of)
+
+
+def vehicle_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    rides, drivers = _t(spark, data_dir, "rides", "drivers")
+    return md.vehicle_category_indexes(rides, drivers)
+
+
+def vehicle_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    rides, drivers = _t(spark, data_dir, "rides", "drivers")
+    return md.vehicle_one_hot(rides, drivers)
+
+
+def lasso_fit(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.lasso_fit(spark, _sources(spark, data_dir), as_of)
+
+
+def lasso_holdout_tuning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.lasso_holdout_tuning(spark, _sources(spark, data_dir), as_of)
+
+
+def lasso_kfold_tuning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.lasso_kfold_tuning(spark, _sources(spark, data_dir), as_of)
+
+
+def lasso_model_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.rating_regression(spark, _sources(spark, data_dir), as_of, with_holdout=False).summary
+
+
+def predict_star_rating(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.rating_regression(spark, _sources(spark, data_dir), as_of, with_holdout=False).test_predictions
+
+
+def rating_regression(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.rating_regression(spark, _sources(spark, data_dir), as_of).result
+
+
+def rating_regression_pre_ride(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.rating_regression_pre_ride(spark, _sources(spark, data_dir), as_of)
+
+
+def forest_fit(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.forest_fit(spark, _sources(spark, data_dir), as_of)
+
+
+def forest_kfold_tuning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.forest_kfold_tuning(spark, _sources(spark, data_dir), as_of)
+
+
+def predict_high_rating(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.predict_high_rating(spark, _sources(spark, data_dir), as_of)
+
+
+def forest_feature_importances(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.forest_feature_importances(spark, _sources(spark, data_dir), as_of)
+
+
+def high_rating_classification(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.high_rating_classification(spark, _sources(spark, data_dir), as_of).result

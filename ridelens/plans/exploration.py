@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.calendar import age_years, daypart
 from ridelens.functions.ratings import is_cancelled, is_completed, normalized_make
-from ridelens.operators.relational import attach
+from ridelens.operators.relational import attach, reviewed_ride_ids
 from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides
 
 # --------------------------------------------------------------------------
@@ -166,11 +166,6 @@ RIDES_MISSING_DISTANCE_SQL = "WITH" + CURRENT_RIDES_SQL + "\nSELECT * FROM curre
 # Reviews of rides
 
 
-def reviewed_ride_ids(reviews: DataFrame) -> DataFrame:
-    """Distinct ride ids named by at least one review (map-side deduplicated)."""
-    return reviews.select(F.col("ride_id")).distinct()
-
-
 def ride_review_flags(rides: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each current ride with ``reviewed`` (boolean) and ``reviewed_int`` (0/1).
 

@@ -21,9 +21,9 @@ from ridelens.functions.ratings import (
     valid_rating,
 )
 from ridelens.operators.moments import finish_moments, merge_moments, rating_moments
-from ridelens.operators.relational import attach, broadcast_fixed, rating_profile
+from ridelens.operators.relational import attach, driver_home_income, rating_profile, reviewed_ride_ids
 from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides
-from ridelens.plans.exploration import DAYPART_SQL, age_sql, reviewed_ride_ids
+from ridelens.plans.exploration import DAYPART_SQL, age_sql
 
 
 def completed_current(rides: DataFrame) -> DataFrame:
@@ -126,17 +126,6 @@ RATING_BY_DRIVER_AGE_SQL = _profile_sql(
 )
 
 
-def driver_home_income(drivers: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Drivers with ``driver_median_income``: the median income of their home block group.
-
-    Null when the block matches none or its income is unknown. The
-    demographics table is a fixed reference table (one row per block group of
-    the service area), so it is broadcast.
-    """
-    demo = broadcast_fixed(demographics.select("block_group", F.col("median_income").alias("driver_median_income")))
-    return drivers.join(demo, drivers["home_block"] == demo["block_group"], "left").drop("block_group")
-
-
 def rating_by_driver_income(rides: DataFrame, drivers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Rating profile of completed current rides per median income of the driver's home block."""
     with_income = driver_home_income(drivers.select("id", "home_block"), demographics)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides
-from ridelens.plans.profiles import driver_home_income
+from ridelens.operators.relational import driver_home_income
 from ridelens.sources.schemas import RIDES
 
 RIDE_COLUMNS = [f.name for f in RIDES.fields]
