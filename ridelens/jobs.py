@@ -17,6 +17,7 @@ from ridelens.plans import modeling as md
 from ridelens.plans import profiles as pr
 from ridelens.plans import quality as qa
 from ridelens.plans import reviews as rv
+from ridelens.plans import sketches as sk
 from ridelens.session import output_root
 from ridelens.sources.tables import csv_round_trip, read_table, read_tables
 from ridelens.sources.tables import load_ride_tables as _load_ride_tables
@@ -388,3 +389,16 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, as_of: str =
 
 def high_rating_classification(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return md.high_rating_classification(spark, _sources(spark, data_dir), as_of).result
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_riders_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    (rides,) = _t(spark, data_dir, "rides")
+    return sk.approx_distinct_riders_per_driver(rides)
+
+
+def approx_distance_quantiles_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    (rides,) = _t(spark, data_dir, "rides")
+    return sk.approx_distance_quantiles_by_service(rides)
