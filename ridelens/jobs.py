@@ -19,7 +19,8 @@ from ridelens.plans import quality as qa
 from ridelens.plans import reviews as rv
 from ridelens.plans import sketches as sk
 from ridelens.session import output_root
-from ridelens.sources.tables import csv_round_trip, read_table, read_tables
+from ridelens import streaming as st
+from ridelens.sources.tables import csv_round_trip, read_table, read_tables, table_path
 from ridelens.sources.tables import load_ride_tables as _load_ride_tables
 
 # Age checks are pinned to this date so that results repeat from day to day.
@@ -402,3 +403,45 @@ def approx_distinct_riders_per_driver(spark: SparkSession, data_dir: str) -> Dat
 def approx_distance_quantiles_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     (rides,) = _t(spark, data_dir, "rides")
     return sk.approx_distance_quantiles_by_service(rides)
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream job consumes everything that has landed (``availableNow``),
+# then returns the maintained table. Pass the same ``out_root`` again to
+# resume from the checkpoint: only newly landed files are read.
+
+
+def _stream_paths(spark: SparkSession, job: str, out_root: str | None) -> tuple[str, str]:
+    root = out_root or output_root(spark, job)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_clean_rides(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:
+    drivers, riders = _t(spark, data_dir, "drivers", "riders")
+    table, ckpt = _stream_paths(spark, "stream_clean_rides", out_root)
+    stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
+    st.start_clean_rides(spark, stream, drivers, riders, table, ckpt).awaitTermination()
+    return qa.read_clean_rides(spark, table)
+
+
+def stream_rating_by_make(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:
+    (drivers,) = _t(spark, data_dir, "drivers")
+    table, ckpt = _stream_paths(spark, "stream_rating_by_make", out_root)
+    stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
+    st.start_rating_by_make(spark, stream, drivers, table, ckpt).awaitTermination()
+    return st.read_table_snapshot(spark, table).select("star_rating", "vehicle_make", "rides")
+
+
+def stream_hourly_ride_counts(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "stream_hourly_ride_counts", out_root)
+    stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
+    st.start_hourly_ride_counts(spark, stream, table, ckpt).awaitTermination()
+    return st.read_hourly_ride_counts(spark, table)
+
+
+def stream_driver_scorecard(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "stream_driver_scorecard", out_root)
+    stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
+    st.start_driver_scorecard(spark, stream, table, ckpt).awaitTermination()
+    return st.read_driver_scorecard(spark, table)

@@ -323,8 +323,8 @@ RIDES_PER_DRIVER_SQL = (
     + CURRENT_RIDES_SQL
     + """
 SELECT driver_id, CAST(count(*) AS BIGINT) AS rides,
-       CAST(count_if(cancelled = 0) AS BIGINT) AS completed,
-       CAST(count_if(cancelled = 1) AS BIGINT) AS cancelled
+       CAST(coalesce(count_if(cancelled = 0), 0) AS BIGINT) AS completed,
+       CAST(coalesce(count_if(cancelled = 1), 0) AS BIGINT) AS cancelled
 FROM current_rides GROUP BY driver_id
 """
 )
@@ -431,8 +431,8 @@ MONTHLY_RIDE_VOLUME_SQL = (
     + """
 SELECT CAST(date_trunc('month', date_time) AS DATE) AS month,
        CAST(count(*) AS BIGINT) AS rides,
-       CAST(count_if(cancelled = 0) AS BIGINT) AS completed,
-       CAST(count_if(cancelled = 1) AS BIGINT) AS cancelled,
+       CAST(coalesce(count_if(cancelled = 0), 0) AS BIGINT) AS completed,
+       CAST(coalesce(count_if(cancelled = 1), 0) AS BIGINT) AS cancelled,
        CAST(count(DISTINCT rider_id) AS BIGINT) AS riders,
        CAST(count(DISTINCT driver_id) AS BIGINT) AS drivers,
        CAST(coalesce(sum(CASE WHEN cancelled = 0 THEN distance END), 0) AS BIGINT) AS total_distance
@@ -457,8 +457,8 @@ CANCELLATION_BY_DAYPART_SQL = (
     + "\nSELECT "
     + DAYPART_SQL
     + """ AS daypart, CAST(count(*) AS BIGINT) AS rides,
-       CAST(count_if(cancelled = 1) AS BIGINT) AS cancelled,
-       count_if(cancelled = 1) / count(*) AS cancel_rate
+       CAST(coalesce(count_if(cancelled = 1), 0) AS BIGINT) AS cancelled,
+       coalesce(count_if(cancelled = 1), 0) / count(*) AS cancel_rate
 FROM current_rides WHERE cancelled IN (0, 1) GROUP BY 1
 """
 )

@@ -159,8 +159,8 @@ HIGH_RATING_SHARE_BY_MAKE_SQL = (
     + CURRENT_RIDES_SQL
     + """
 SELECT lower(trim(d.vehicle_make)) AS vehicle_make, CAST(count(*) AS BIGINT) AS rated,
-       CAST(count_if(star_rating = 5) AS BIGINT) AS five_star,
-       count_if(star_rating = 5) / count(*) AS five_star_share
+       CAST(coalesce(count_if(star_rating = 5), 0) AS BIGINT) AS five_star,
+       coalesce(count_if(star_rating = 5), 0) / count(*) AS five_star_share
 FROM current_rides c JOIN drivers d ON d.id = c.driver_id
 WHERE cancelled = 0 AND star_rating BETWEEN 1 AND 5
 GROUP BY 1
@@ -211,12 +211,12 @@ DRIVER_SCORECARD_SQL = (
     + CURRENT_RIDES_SQL
     + """,
 per_driver AS (
-  SELECT driver_id, count(*) AS rides, count_if(cancelled = 0) AS completed,
-         count_if(cancelled = 1) AS cancelled,
-         count_if(cancelled = 0 AND star_rating BETWEEN 1 AND 5) AS rated,
+  SELECT driver_id, count(*) AS rides, coalesce(count_if(cancelled = 0), 0) AS completed,
+         coalesce(count_if(cancelled = 1), 0) AS cancelled,
+         coalesce(count_if(cancelled = 0 AND star_rating BETWEEN 1 AND 5), 0) AS rated,
          sum(CASE WHEN cancelled = 0 AND star_rating BETWEEN 1 AND 5 THEN star_rating END) AS s,
-         count_if(cancelled = 0 AND star_rating = 5) AS five,
-         count_if(id IN (SELECT ride_id FROM ride_reviews)) AS reviewed_rides
+         coalesce(count_if(cancelled = 0 AND star_rating = 5), 0) AS five,
+         coalesce(count_if(id IN (SELECT ride_id FROM ride_reviews)), 0) AS reviewed_rides
   FROM current_rides GROUP BY driver_id
 )
 SELECT d.id, lower(trim(d.vehicle_make)) AS vehicle_make,
@@ -296,8 +296,8 @@ RATING_LABEL_CROSSTAB_SQL = (
     "WITH"
     + CURRENT_RIDES_SQL
     + """
-SELECT star_rating, CAST(count_if(NOT coalesce(star_rating > 4, false)) AS BIGINT) AS n_low,
-       CAST(count_if(coalesce(star_rating > 4, false)) AS BIGINT) AS n_high
+SELECT star_rating, CAST(coalesce(count_if(NOT coalesce(star_rating > 4, false)), 0) AS BIGINT) AS n_low,
+       CAST(coalesce(count_if(coalesce(star_rating > 4, false)), 0) AS BIGINT) AS n_high
 FROM current_rides WHERE cancelled = 0 GROUP BY star_rating
 """
 )

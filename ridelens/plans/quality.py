@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides
 from ridelens.operators.relational import driver_home_income
+from ridelens.sources import snapshots as snap
 from ridelens.sources.schemas import RIDES
 
 RIDE_COLUMNS = [f.name for f in RIDES.fields]
@@ -136,81 +137,54 @@ WHERE cancelled IS NOT NULL
 )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _list_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
-    fs, hroot = _hadoop_fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    out = []
-    for st in fs.listStatus(hroot):
-        name = st.getPath().getName()
-        if name.startswith("snapshot="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")
-            out.append((int(name.split("=", 1)[1]), st.getPath().toString(), fs.exists(marker)))
-    return sorted(out)
-
-
-def newest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Newest committed snapshot folder under ``root`` on any Hadoop file system."""
-    done = [p for _, p, ok in _list_snapshots(spark, root) if ok]
-    return done[-1] if done else None
-
-
-def _commit(spark: SparkSession, snapshot: str) -> None:
-    fs, hpath = _hadoop_fs(spark, snapshot + "/_COMMITTED")
-    fs.create(hpath, True).close()
-
-
 def write_clean_rides(
     spark: SparkSession,
     new_rows: DataFrame,
     drivers: DataFrame,
     riders: DataFrame,
     table_root: str,
+    number: int | None = None,
 ) -> str:
     """Upsert ``new_rows`` into the clean rides table at ``table_root``; returns the new snapshot.
 
     The previous snapshot's clean and quarantined rows are merged with the new
     rows by id (a later ``ingested_at`` wins, copies collapse), re-validated,
     and written as the next snapshot: ``clean/`` and ``quarantine/``. Rerunning
-    with rows already loaded changes nothing.
+    with rows already loaded changes nothing. ``number`` names the snapshot to
+    write (a streaming batch id); if it is already committed nothing is done.
     """
-    snaps = _list_snapshots(spark, table_root)
-    done = [(n, p) for n, p, ok in snaps if ok]
+    if number is None:
+        number = snap.next_number(spark, table_root)
+    target = snap.snapshot_path(table_root, number)
+    if snap.is_committed(spark, table_root, number):
+        return target
     rows = new_rows.select(*RIDE_COLUMNS)
-    if done:
-        prev = done[-1][1]
+    prev = snap.newest_snapshot(spark, table_root, before=number)
+    if prev:
         rows = rows.unionByName(spark.read.schema(RIDES).parquet(prev + "/clean")).unionByName(
             spark.read.schema(QUARANTINE).parquet(prev + "/quarantine").select(*RIDE_COLUMNS)
         )
-    number = (snaps[-1][0] + 1) if snaps else 0
-    target = f"{table_root.rstrip('/')}/snapshot={number}"
     built = clean_rides(rows, drivers, riders)
     built.clean.write.mode("overwrite").parquet(target + "/clean")
     built.quarantine.write.mode("overwrite").parquet(target + "/quarantine")
-    _commit(spark, target)
+    snap.commit(spark, table_root, number)
     return target
 
 
 def read_clean_rides(spark: SparkSession, table_root: str) -> DataFrame:
     """The clean rides table as of its newest committed snapshot."""
-    snap = newest_snapshot(spark, table_root)
-    if snap is None:
+    path = snap.newest_snapshot(spark, table_root)
+    if path is None:
         raise FileNotFoundError(f"no committed clean rides snapshot under {table_root}")
-    return spark.read.schema(RIDES).parquet(snap + "/clean")
+    return spark.read.schema(RIDES).parquet(path + "/clean")
 
 
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     """Quarantined current rides, with their broken rules, as of the newest snapshot."""
-    snap = newest_snapshot(spark, table_root)
-    if snap is None:
+    path = snap.newest_snapshot(spark, table_root)
+    if path is None:
         raise FileNotFoundError(f"no committed clean rides snapshot under {table_root}")
-    return spark.read.schema(QUARANTINE).parquet(snap + "/quarantine")
+    return spark.read.schema(QUARANTINE).parquet(path + "/quarantine")
 
 
 # --------------------------------------------------------------------------
@@ -283,10 +257,10 @@ def column_null_audit_sql(schemas: dict[str, list[tuple[str, str]]]) -> str:
     selects = []
     for table, cols in schemas.items():
         for col, typ in cols:
-            empty = f"count_if(regexp_matches(\"{col}\", '^[ \\t\\r\\n]*$'))" if typ == "string" else "0"
+            empty = f"coalesce(count_if(regexp_matches(\"{col}\", '^[ \\t\\r\\n]*$')), 0)" if typ == "string" else "0"
             selects.append(
                 f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
-                f"CAST(count_if(\"{col}\" IS NULL) AS BIGINT) AS nulls, CAST({empty} AS BIGINT) AS empty_strings FROM {table}"
+                f"CAST(coalesce(count_if(\"{col}\" IS NULL), 0) AS BIGINT) AS nulls, CAST({empty} AS BIGINT) AS empty_strings FROM {table}"
             )
     return "\nUNION ALL\n".join(selects)
 
@@ -340,7 +314,7 @@ def referential_integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 REFERENTIAL_INTEGRITY_AUDIT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS rows,
-       CAST(count_if({column} NOT IN (SELECT {tcol} FROM {target} WHERE {tcol} IS NOT NULL)) AS BIGINT) AS unmatched_rows,
+       CAST(coalesce(count_if({column} NOT IN (SELECT {tcol} FROM {target} WHERE {tcol} IS NOT NULL)), 0) AS BIGINT) AS unmatched_rows,
        CAST(count(DISTINCT CASE WHEN {column} NOT IN (SELECT {tcol} FROM {target} WHERE {tcol} IS NOT NULL) THEN {column} END) AS BIGINT) AS unmatched_values
 FROM {table} WHERE {column} IS NOT NULL"""
     for name, table, column, target, tcol in RELATIONS

@@ -1,0 +1,27 @@
+"""Structured Streaming jobs that keep ride tables current as records arrive."""
+
+from ridelens.streaming.changes import version_changes
+from ridelens.streaming.maintained import (
+    fold_deltas,
+    read_driver_scorecard,
+    read_hourly_ride_counts,
+    read_table_snapshot,
+    rides_stream,
+    start_clean_rides,
+    start_driver_scorecard,
+    start_hourly_ride_counts,
+    start_rating_by_make,
+)
+
+__all__ = [
+    "fold_deltas",
+    "read_driver_scorecard",
+    "read_hourly_ride_counts",
+    "read_table_snapshot",
+    "rides_stream",
+    "start_clean_rides",
+    "start_driver_scorecard",
+    "start_hourly_ride_counts",
+    "start_rating_by_make",
+    "version_changes",
+]
