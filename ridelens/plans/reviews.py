@@ -97,7 +97,9 @@ def keyword_rating_effect(
     rated = reviews_with_ratings(reviews, rides).select(
         tokenize("review").alias("tokens"), "star_rating"
     ).withColumn("filtered", remove_stop_words("tokens"))
-    vocab = top_terms(rated, vocabulary_from, k).select("term_index", "term")
+    # The left join keeps every review row exactly once, so the vocabulary is
+    # counted from the reviews alone, without the rides deduplication.
+    vocab = top_terms(review_tokens_without_stop_words(reviews), vocabulary_from, k).select("term_index", "term")
     out = keyword_effect(rated, "filtered", vocab, valid_rating("star_rating"))
     return out.select("term", "term_index", "contains_word", "rating_count", "mean_rating")
 
