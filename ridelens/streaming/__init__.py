@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep ride tables current as records arrive."""
 
-from ridelens.streaming.changes import version_changes
+from ridelens.streaming.changes import history_deltas, version_history
 from ridelens.streaming.maintained import (
     fold_deltas,
     read_driver_scorecard,
@@ -23,5 +23,6 @@ __all__ = [
     "start_driver_scorecard",
     "start_hourly_ride_counts",
     "start_rating_by_make",
-    "version_changes",
+    "history_deltas",
+    "version_history",
 ]

@@ -1,67 +1,56 @@
 """Current-version changes of a stream of re-delivered records.
 
 Rides arrive as a stream in arrival order: copies, late rides and later
-corrections. ``version_changes`` keeps, in Spark's fault-tolerant state
-store, each ride's current version (latest ``ingested_at``) restricted to
-the columns a downstream table needs, and emits a retraction (sign -1) of
-the previous version and an insertion (sign +1) of the new one whenever a
-ride's current version changes. Copies and stale rows change nothing.
-Downstream counts add ``sign`` instead of counting rows, so a correction
-moves a ride from its old cell to its new one.
-
-The state is keyed by ride id and checkpointed with the query, so a restart
-resumes from the last committed micro-batch with the same state.
+corrections. A downstream count must move a corrected ride from its old cell
+to its new one, so each micro-batch needs, for every ride it touches, the
+ride's current version before the batch and after it.
+
+``version_history`` is a built-in streaming aggregation keyed by ride id
+(state kept in Spark's checkpointed state store, all in the JVM). Its state
+per ride is the small set of distinct (version, arrival, columns) tuples
+seen so far, where the arrival is ``current_timestamp()``: Spark fixes it per
+micro-batch and records it, so a replayed batch sees the same value. In
+update mode each batch emits the history of the rides it touched.
+``history_deltas`` turns those histories into signed rows: the version
+current before the batch (newest among earlier arrivals) is retracted
+(sign -1) and the version current after it is inserted (sign +1), unless
+they are the same version (a copy changes nothing).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_STATE = T.StructType([T.StructField("version", T.LongType()), T.StructField("payload", T.StringType())])
 
+def version_history(stream: DataFrame, columns: list[str], key: str = "id", order: str = "ingested_at") -> DataFrame:
+    """Per key, the distinct versions seen so far with their arrival batch time.
 
-def _changes_fn(columns: list[str]):
-    def emit(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        newest = batch.loc[batch["__version"].idxmax()]
-        version = int(newest["__version"])
-        values = [None if pd.isna(newest[c]) else newest[c].item() if hasattr(newest[c], "item") else newest[c] for c in columns]
-        rows = []
-        if state.exists:
-            old_version, old_payload = state.get
-            if version <= old_version:
-                return
-            rows.append([key[0], -1] + json.loads(old_payload))
-        rows.append([key[0], 1] + values)
-        state.update((version, json.dumps(values)))
-        yield pd.DataFrame(rows, columns=["id", "sign"] + columns)
+    Write it with ``outputMode("update")``; the result feeds ``history_deltas``.
+    """
+    tagged = stream.select(
+        F.col(key).alias("id"),
+        F.unix_micros(F.col(order)).alias("version"),
+        F.current_timestamp().alias("arrived"),
+        *[F.col(c) for c in columns],
+    )
+    entry = F.struct("version", "arrived", *columns)
+    return tagged.groupBy("id").agg(F.collect_set(entry).alias("history"))
 
-    return emit
 
+def history_deltas(batch: DataFrame, columns: list[str]) -> DataFrame:
+    """Signed rows (``id``, ``sign``, ``columns``) for each touched key whose current version changed."""
+    h = F.col("history")
+    now = F.array_max(F.transform(h, lambda e: e["arrived"]))
+    before = F.array_max(F.filter(h, lambda e: e["arrived"] < now))
+    after = F.array_max(h)
+    changed = before.isNull() | (before["version"] < after["version"])
 
-def version_changes(stream: DataFrame, columns: list[str], key: str = "id", order: str = "ingested_at") -> DataFrame:
-    """Retract/insert rows (``id``, ``sign``, ``columns``) for every change of a key's current version.
+    def signed(sign: int, e):
+        return F.struct(F.lit(sign).alias("sign"), *[e[c].alias(c) for c in columns])
 
-    ``columns`` should be simple scalar columns (numbers, strings, booleans);
-    derive anything else (hour buckets, flags) before calling.
-    """
-    fields = {f.name: f for f in stream.schema.fields}
-    out_schema = T.StructType(
-        [T.StructField("id", fields[key].dataType), T.StructField("sign", T.IntegerType())]
-        + [T.StructField(c, fields[c].dataType) for c in columns]
-    )
-    prepared = stream.select(
-        F.col(key).alias("id") if key != "id" else F.col("id"),
-        F.unix_micros(F.col(order)).alias("__version"),
-        *[F.col(c) for c in columns],
-    )
-    return prepared.groupBy("id").applyInPandasWithState(
-        _changes_fn(columns), out_schema, _STATE, "append", GroupStateTimeout.NoTimeout
+    emits = F.when(before.isNull(), F.array(signed(1, after))).otherwise(
+        F.array(signed(-1, before), signed(1, after))
     )
+    deltas = batch.where(changed).select("id", F.explode(emits).alias("d"))
+    return deltas.select("id", "d.sign", *[F.col(f"d.{c}") for c in columns])

@@ -7,7 +7,8 @@ micro-batch id. Exactly-once: Spark replays an uncommitted micro-batch after
 a restart with the same id and the same state, and a sink that finds that
 batch's snapshot already committed does nothing.
 
-Aggregate tables are updated from signed changes (see ``changes``): the new
+Aggregate tables are updated from signed changes (see ``changes``): the
+state store keeps each ride's few versions, and the new
 snapshot is the previous one plus the batch's summed deltas, so a batch
 costs the size of the aggregate table, not of all rides seen so far.
 """
@@ -25,7 +26,7 @@ from ridelens.operators.relational import attach
 from ridelens.plans.quality import write_clean_rides
 from ridelens.sources import snapshots as snap
 from ridelens.sources.schemas import RIDES
-from ridelens.streaming.changes import version_changes
+from ridelens.streaming.changes import history_deltas, version_history
 
 
 def rides_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -40,8 +41,10 @@ def rides_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _start(
+    df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, mode: str = "append"
+) -> StreamingQuery:
+    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -107,14 +110,14 @@ def start_rating_by_make(
     spark: SparkSession, stream: DataFrame, drivers: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep current rides per (stored rating, normalised make) up to date; corrections move cells."""
-    changes = version_changes(stream, ["driver_id", "star_rating"])
+    columns = ["driver_id", "star_rating"]
     makes = drivers.select("id", normalized_make().alias("vehicle_make"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        matched = attach(batch, makes, "driver_id", "id", ["vehicle_make"])
+        matched = attach(history_deltas(batch, columns), makes, "driver_id", "id", ["vehicle_make"])
         fold_deltas(spark, matched, batch_id, table_root, ["star_rating", "vehicle_make"], {"rides": F.col("sign")})
 
-    return _start(changes, sink, checkpoint, available_now)
+    return _start(version_history(stream, columns), sink, checkpoint, available_now, "update")
 
 
 def start_hourly_ride_counts(
@@ -126,19 +129,19 @@ def start_hourly_ride_counts(
     corrected later, and every arrival must still land in its hour.
     """
     hours = stream.withColumn("hour_start", F.date_format(F.date_trunc("hour", "date_time"), "yyyy-MM-dd HH:mm:ss"))
-    changes = version_changes(hours, ["hour_start", "cancelled"])
+    columns = ["hour_start", "cancelled"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fold_deltas(
             spark,
-            batch,
+            history_deltas(batch, columns),
             batch_id,
             table_root,
             ["hour_start"],
             {"rides": F.col("sign"), "cancelled": F.col("sign") * F.coalesce(F.col("cancelled") == 1, F.lit(False)).cast("int")},
         )
 
-    return _start(changes, sink, checkpoint, available_now)
+    return _start(version_history(hours, columns), sink, checkpoint, available_now, "update")
 
 
 def read_hourly_ride_counts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -164,12 +167,12 @@ def start_driver_scorecard(
     spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Per-driver ride and rating totals, upserted by driver id from each micro-batch's changes."""
-    changes = version_changes(stream, ["driver_id", "cancelled", "star_rating"])
+    columns = ["driver_id", "cancelled", "star_rating"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fold_deltas(spark, batch, batch_id, table_root, ["driver_id"], scorecard_measures())
+        fold_deltas(spark, history_deltas(batch, columns), batch_id, table_root, ["driver_id"], scorecard_measures())
 
-    return _start(changes, sink, checkpoint, available_now)
+    return _start(version_history(stream, columns), sink, checkpoint, available_now, "update")
 
 
 def read_driver_scorecard(spark: SparkSession, table_root: str) -> DataFrame:
