@@ -64,6 +64,13 @@ def feature_rows(
     )
 
 
+def completed_stage():
+    """A pipeline stage keeping completed rides (``cancelled = 0``; boolean flags work too)."""
+    from pyspark.ml.feature import SQLTransformer
+
+    return SQLTransformer(statement="SELECT * FROM __THIS__ WHERE CAST(cancelled AS INT) = 0")
+
+
 def encoding_pipeline(numeric: list[str] | None = None, output: str = "features") -> Pipeline:
     """Index colour and make by frequency, one-hot them (last category dropped), assemble."""
     numeric = list(NUMERIC_FEATURES if numeric is None else numeric)
@@ -107,6 +114,20 @@ def keyed_split(df: DataFrame, train_weight: float = 0.8, seed: int = 12345, key
     return df.where(f < train_weight), df.where(f >= train_weight)
 
 
+def train_test_split(
+    df: DataFrame, weights=(0.8, 0.2), seed: int = 12345, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split into (train, test) of about the given weights.
+
+    With ``key`` the split is keyed (repeatable whatever the partitioning);
+    without it, Spark's ``randomSplit``, which can move with partitioning.
+    """
+    if key is not None:
+        return keyed_split(df, weights[0] / (weights[0] + weights[1]), seed, key)
+    train, test = df.randomSplit(list(weights), seed)
+    return train, test
+
+
 def keyed_folds(df: DataFrame, folds: int = 3, seed: int = 54321, key: str = "id", name: str = "fold") -> DataFrame:
     """Add an integer fold number 0..folds-1 fixed by ``(seed, key)``."""
     return df.withColumn(name, F.floor(key_fraction(key, seed) * folds).cast("int"))

@@ -161,10 +161,17 @@ def check_forest_grid(est: RandomForestClassifier, maps: list[dict]) -> None:
                 raise ValueError(f"parameter {p.name} does not belong to the random forest")
 
 
-def auc_evaluator() -> BinaryClassificationEvaluator:
-    """Exact area under the ROC curve of P(class 1) (no score binning)."""
+def auc_evaluator(hard_labels: bool = False) -> BinaryClassificationEvaluator:
+    """Exact area under the ROC curve (no score binning).
+
+    By default of P(class 1); with ``hard_labels`` of the 0/1 predictions,
+    which equals balanced accuracy (TPR + TNR) / 2.
+    """
     return BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
+        rawPredictionCol="prediction" if hard_labels else "probability",
+        labelCol="label",
+        metricName="areaUnderROC",
+        numBins=0,
     )
 
 
@@ -175,6 +182,7 @@ def tune_forest(
     folds: int = 3,
     seed: int = 54321,
     est: RandomForestClassifier | None = None,
+    hard_labels: bool = False,
 ) -> Tuned:
     """Cross-validate forests by mean AUC over keyed folds; refit the best on all of ``df``.
 
@@ -187,7 +195,7 @@ def tune_forest(
     cv = CrossValidator(
         estimator=est,
         estimatorParamMaps=maps,
-        evaluator=auc_evaluator(),
+        evaluator=auc_evaluator(hard_labels),
         foldCol="fold",
         numFolds=folds,
         parallelism=2,

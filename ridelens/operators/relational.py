@@ -85,6 +85,12 @@ def crosstab_counts(df: DataFrame, row: str, col: str, col_values: dict[str, obj
     return df.groupBy(row).agg(*aggs)
 
 
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` as temporary view ``name`` and run ``sql`` (which may name it) over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
+
+
 def first_rows(df: DataFrame, n: int, *order_by: str | Column) -> DataFrame:
     """The first ``n`` rows in a stated order (a top-n sort, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
