@@ -192,15 +192,25 @@ def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def duplicate_ride_audit(rides: DataFrame) -> DataFrame:
-    """Ride ids stored more than once: copies, distinct versions, whether the rating changed."""
-    rating_values = F.count_distinct("star_rating") + F.max(F.col("star_rating").isNull().cast("int"))
+    """Ride ids stored more than once: copies, distinct versions, whether the rating changed.
+
+    Rows equal in (id, ingested_at) are copies, so a ride's distinct versions
+    are a handful of (ingested_at, star_rating) pairs. One aggregate per id
+    (one shuffle, partial sets merged map-side) collects those pairs; counting
+    them avoids the row expansion that several distinct counts would cause.
+    """
     out = rides.groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("ingested_at").alias("versions"),
-        (rating_values > 1).alias("rating_changed"),
-        F.max("ingested_at").alias("latest_ingested_at"),
+        F.collect_set(F.struct("ingested_at", "star_rating")).alias("__v"),
+    )
+    ratings = F.array_distinct(F.transform("__v", lambda v: v["star_rating"]))
+    return out.where(F.col("copies") > 1).select(
+        "id",
+        "copies",
+        F.size("__v").cast("bigint").alias("versions"),
+        (F.size(ratings) > 1).alias("rating_changed"),
+        F.array_max(F.transform("__v", lambda v: v["ingested_at"])).alias("latest_ingested_at"),
     )
-    return out.where(F.col("copies") > 1)
 
 
 DUPLICATE_RIDE_AUDIT_SQL = """
