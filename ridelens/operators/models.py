@@ -77,12 +77,17 @@ def tune_lasso_holdout(
 
     Ties go to the smaller λ. ``curve`` has reg_param, validation_rmse, chosen.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     train, valid = keyed_split(df, train_ratio, seed)
     train = train.persist()
-    scores = []
-    for lam in grid:
-        model = fit_lasso(train, lam)
-        scores.append(_rmse(model.transform(valid)))
+
+    def score(lam: float) -> float:
+        return _rmse(fit_lasso(train, lam).transform(valid))
+
+    # Each candidate is an independent distributed fit; submit a few at once.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        scores = list(pool.map(score, grid))
     train.unpersist()
     best = min(range(len(grid)), key=lambda i: (scores[i], grid[i]))
     curve = spark.createDataFrame(
@@ -102,7 +107,7 @@ def tune_lasso_kfold(spark: SparkSession, df: DataFrame, grid=REG_PARAMS, folds:
         evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
         foldCol="fold",
         numFolds=folds,
-        parallelism=2,
+        parallelism=4,
     )
     model: CrossValidatorModel = cv.fit(keyed_folds(df, folds, seed))
     metrics = list(model.avgMetrics)
@@ -183,33 +188,48 @@ def tune_forest(
     seed: int = 54321,
     est: RandomForestClassifier | None = None,
     hard_labels: bool = False,
+    parallelism: int = 4,
 ) -> Tuned:
     """Cross-validate forests by mean AUC over keyed folds; refit the best on all of ``df``.
 
     By default there is one candidate (100 trees of depth 5). A grid may vary
     only this forest's own parameters (e.g. ``numTrees``, ``maxDepth``).
+    Every (candidate, fold) fit is an independent distributed job; up to
+    ``parallelism`` of them are submitted at once so short stages of one fit
+    overlap with another's. With a single candidate the final refit does not
+    depend on the scores and runs alongside the folds.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     est = est or forest()
     maps = grid if grid is not None else [{est.numTrees: 100, est.maxDepth: 5}]
     check_forest_grid(est, maps)
-    cv = CrossValidator(
-        estimator=est,
-        estimatorParamMaps=maps,
-        evaluator=auc_evaluator(hard_labels),
-        foldCol="fold",
-        numFolds=folds,
-        parallelism=2,
-    )
-    model: CrossValidatorModel = cv.fit(keyed_folds(df, folds, seed))
-    metrics = list(model.avgMetrics)
-    best = max(range(len(maps)), key=lambda i: metrics[i])
+    data = keyed_folds(df, folds, seed)
+    evaluator = auc_evaluator(hard_labels)
+
+    def score(args):
+        i, f = args
+        model = est.fit(data.where(F.col("fold") != f), maps[i])
+        return i, evaluator.evaluate(model.transform(data.where(F.col("fold") == f)))
+
+    def refit(i):
+        return est.fit(df, maps[i])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        early = pool.submit(refit, 0) if len(maps) == 1 else None
+        results = list(pool.map(score, [(i, f) for i in range(len(maps)) for f in range(folds)]))
+        metrics = [0.0] * len(maps)
+        for i, m in results:
+            metrics[i] += m / folds
+        best = max(range(len(maps)), key=lambda i: metrics[i])
+        model = early.result() if early is not None else refit(best)
     rows = []
     for i, m in enumerate(maps):
         trees = int(m.get(est.numTrees, est.getNumTrees()))
         depth = int(m.get(est.maxDepth, est.getMaxDepth()))
         rows.append((trees, depth, float(metrics[i]), i == best))
     curve = spark.createDataFrame(rows, "num_trees int, max_depth int, mean_auc double, chosen boolean")
-    return Tuned(curve, float(best), model.bestModel)
+    return Tuned(curve, float(best), model)
 
 
 def feature_importances(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:

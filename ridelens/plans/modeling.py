@@ -54,28 +54,30 @@ class Sources:
     demographics: DataFrame
 
 
-def _encoded(src: Sources, as_of, numeric=None) -> DataFrame:
+def _encoded(src: Sources, as_of, numeric=None, stable: bool = False) -> DataFrame:
     rows = feature_rows(src.rides, src.drivers, src.reviews, src.demographics, as_of)
+    if stable:
+        # The raw rows carry all the shuffles; checkpoint them once, then fit
+        # and apply the row-local encodings on top of the checkpoint.
+        rows = reliable_checkpoint(rows)
     _, encoded = encode(rows, numeric)
     return encoded
 
 
 def regression_table(src: Sources, as_of, numeric=None) -> DataFrame:
-    """Rated feature rows (id, star_rating, features, label), checkpointed for iterative fitting."""
-    enc = _encoded(src, as_of, numeric)
-    labelled = enc.where(valid_rating("star_rating").isNotNull()).select(
+    """Rated feature rows (id, star_rating, features, label) over checkpointed raw rows."""
+    enc = _encoded(src, as_of, numeric, stable=True)
+    return enc.where(valid_rating("star_rating").isNotNull()).select(
         "id", "star_rating", "features", F.col("star_rating").cast("double").alias("label")
     )
-    return reliable_checkpoint(labelled)
 
 
 def classification_table(src: Sources, as_of) -> DataFrame:
-    """Rated feature rows with the five-star label (1.0 for 5, 0.0 for 1-4), checkpointed."""
-    enc = _encoded(src, as_of)
-    labelled = enc.where(valid_rating("star_rating").isNotNull()).select(
+    """Rated feature rows with the five-star label (1.0 for 5, 0.0 for 1-4) over checkpointed raw rows."""
+    enc = _encoded(src, as_of, stable=True)
+    return enc.where(valid_rating("star_rating").isNotNull()).select(
         "id", "star_rating", "features", high_rating_label("star_rating").alias("label")
     )
-    return reliable_checkpoint(labelled)
 
 
 # --------------------------------------------------------------------------
