@@ -422,7 +422,7 @@ def stream_clean_rides(spark: SparkSession, data_dir: str, out_root: str | None
     table, ckpt = _stream_paths(spark, "stream_clean_rides", out_root)
     stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
     st.start_clean_rides(spark, stream, drivers, riders, table, ckpt).awaitTermination()
-    return qa.read_clean_rides(spark, table)
+    return st.read_stream_clean_rides(spark, table)
 
 
 def stream_rating_by_make(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:

@@ -65,3 +65,10 @@ def commit(spark: SparkSession, root: str, number: int) -> None:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (callers pass only folders they made)."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
