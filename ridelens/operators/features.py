@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.calendar import age_years
 from ridelens.functions.ratings import is_completed, normalized_make, valid_rating
-from ridelens.operators.relational import driver_home_income, reviewed_ride_ids
+from ridelens.operators.relational import attach_salted, driver_home_income, hot_keys, reviewed_ride_ids
 from ridelens.operators.versions import current_rides
 
 NUMERIC_FEATURES = ["reviewed", "age", "driver_median_income", "vehicle_year"]
@@ -58,7 +58,8 @@ def feature_rows(
         ),
         demographics,
     ).where(F.col("driver_median_income").isNotNull())
-    joined = flagged.join(d, flagged["driver_id"] == d["__driver"], "inner")
+    cols = [c for c in d.columns if c != "__driver"]
+    joined = attach_salted(flagged, d, "driver_id", "__driver", cols, hot_keys(rides, "driver_id"))
     return joined.select(
         "id", "star_rating", "reviewed", "age", "driver_median_income", "vehicle_year", "vehicle_color", "vehicle_make"
     )

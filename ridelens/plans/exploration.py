@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.calendar import age_years, daypart
 from ridelens.functions.ratings import is_cancelled, is_completed, normalized_make
-from ridelens.operators.relational import attach, reviewed_ride_ids
+from ridelens.operators.relational import attach, attach_salted, hot_keys, reviewed_ride_ids
 from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides
 
 # --------------------------------------------------------------------------
@@ -239,9 +239,13 @@ WHERE NOT EXISTS (SELECT 1 FROM rides r WHERE r.id = v.ride_id)
 
 
 def rides_with_drivers(rides: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Current rides with a known driver, with the make as stored."""
+    """Current rides with a known driver, with the make as stored.
+
+    Drivers holding at least 1% of rides (the fleet account) are salted
+    across tasks; see ``attach_salted``.
+    """
     cur = current_rides(rides).select("id", "driver_id", "star_rating")
-    return attach(cur, drivers, "driver_id", "id", ["vehicle_make"])
+    return attach_salted(cur, drivers, "driver_id", "id", ["vehicle_make"], hot_keys(rides, "driver_id"))
 
 
 RIDES_WITH_DRIVERS_SQL = (
@@ -255,9 +259,12 @@ FROM current_rides r JOIN drivers d ON d.id = r.driver_id
 
 
 def rides_with_riders(rides: DataFrame, riders: DataFrame) -> DataFrame:
-    """Current rides with a known rider, with the rider's student flag and sex."""
+    """Current rides with a known rider, with the rider's student flag and sex.
+
+    Riders holding at least 1% of rides are salted as in ``rides_with_drivers``.
+    """
     cur = current_rides(rides).select("id", "rider_id", "date_time")
-    return attach(cur, riders, "rider_id", "id", ["student", "sex"])
+    return attach_salted(cur, riders, "rider_id", "id", ["student", "sex"], hot_keys(rides, "rider_id"))
 
 
 RIDES_WITH_RIDERS_SQL = (

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides
-from ridelens.operators.relational import driver_home_income
+from ridelens.operators.relational import attach_salted, driver_home_income, hot_keys
 from ridelens.sources import snapshots as snap
 from ridelens.sources.schemas import RIDES
 
@@ -346,10 +346,10 @@ def build_joined_all(
 
     Plan: current rides are partitioned by ride id after deduplication, and
     the per-ride review table is aggregated by ride id, so that join adds no
-    exchange of the rides. The driver and rider joins are left to the
-    planner: broadcast when the dimension is measured small, else a
-    sort-merge join whose skewed partitions (the fleet account) AQE splits.
-    Demographics is a fixed reference table and is broadcast into drivers.
+    exchange of the rides. Drivers and riders holding at least 1% of rides
+    (the fleet account) are salted over many tasks (``attach_salted``); the
+    planner picks the join (broadcast when measured small, else sort-merge). Demographics is a fixed reference table
+    and is broadcast into drivers.
     """
     cur = current_rides(rides).select(
         "id", "driver_id", "rider_id", "date_time", "service", "distance", "duration", "cancelled", "star_rating"
@@ -372,8 +372,10 @@ def build_joined_all(
         demographics,
     ).drop("home_block")
     s = riders.select(F.col("id").alias("__rider"), F.col("student").alias("rider_student"), F.col("sex").alias("rider_sex"))
-    joined = with_review.join(d, with_review["driver_id"] == d["__driver"], "inner")
-    joined = joined.join(s, joined["rider_id"] == s["__rider"], "left")
+    driver_cols = [c for c in d.columns if c != "__driver"]
+    rider_cols = ["rider_student", "rider_sex"]
+    joined = attach_salted(with_review, d, "driver_id", "__driver", driver_cols, hot_keys(rides, "driver_id"))
+    joined = attach_salted(joined, s, "rider_id", "__rider", rider_cols, hot_keys(rides, "rider_id"), "left")
     return joined.select(
         "id",
         "driver_id",

@@ -77,3 +77,17 @@ def test_roc_for_class_zero_flips_points(spark):
     zero = {(round(r.fpr, 9), round(r.tpr, 9)) for r in roc_curve(df, "label", "p0", positive_class=0).collect()}
     assert zero == {(round(1 - y, 9), round(1 - x, 9)) for x, y in one}
     assert roc_auc(df, "label", "p0", positive_class=0).first().auc == pytest.approx(0.875)
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from ridelens.operators.relational import attach, attach_salted, hot_keys
+
+    # Made-up facts: key 7 holds most rows; key 9 has no dimension row.
+    facts = spark.createDataFrame([(i, 7 if i % 4 else (i % 3), ) for i in range(400)] + [(1000, 9)], "id long, k long")
+    dim = spark.createDataFrame([(7, "seven"), (0, "zero"), (1, "one"), (2, "two")], "key long, name string")
+    hot = hot_keys(facts, "k", 0.2)
+    assert [r.k for r in hot.collect()] == [7]
+    for how in ("inner", "left"):
+        plain = attach(facts, dim, "k", "key", ["name"], how)
+        salted = attach_salted(facts, dim, "k", "key", ["name"], hot, how, salts=8)
+        assert sorted(salted.collect()) == sorted(plain.collect())
