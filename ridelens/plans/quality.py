@@ -39,20 +39,30 @@ RULES = (
 )
 
 
-def _known(rows: DataFrame, key: str, dim: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``rows[key]`` names a row of ``dim`` (by ``id``)."""
-    ids = dim.select(F.col("id").alias(f"__{flag}")).distinct()
-    joined = rows.join(ids, rows[key] == ids[f"__{flag}"], "left")
-    return joined.withColumn(flag, F.col(f"__{flag}").isNotNull()).drop(f"__{flag}")
+def _known(rows: DataFrame, key: str, dim: DataFrame, flag: str, hot_source: DataFrame) -> DataFrame:
+    """Add boolean ``flag``: ``rows[key]`` names a row of ``dim`` (by ``id``).
+
+    Keys holding at least 1% of ``hot_source`` rows (the fleet account) are
+    salted across tasks, so no single task receives a third of the rows.
+    """
+    ids = dim.select("id").distinct().withColumn(flag, F.lit(True))
+    joined = attach_salted(rows, ids, key, "id", [flag], hot_keys(hot_source, key), "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def with_rule_checks(rows: DataFrame, drivers: DataFrame, riders: DataFrame, full: bool = True) -> DataFrame:
+def with_rule_checks(
+    rows: DataFrame, drivers: DataFrame, riders: DataFrame, full: bool = True, hot_source: DataFrame | None = None
+) -> DataFrame:
     """Add ``broken_rules``: the names of the rules a rides row breaks (empty if none).
 
     ``full`` includes the two consistency rules (a rating on a cancelled ride,
     a completed ride without a distance) that flag rows without quarantining.
+    ``hot_source`` is the table whose key counts decide which drivers and
+    riders are hot (by default ``rows``; pass the stored rides when ``rows``
+    is derived from them, to avoid evaluating the derivation twice).
     """
-    checked = _known(_known(rows, "driver_id", drivers, "__driver_ok"), "rider_id", riders, "__rider_ok")
+    src = rows if hot_source is None else hot_source
+    checked = _known(_known(rows, "driver_id", drivers, "__driver_ok", src), "rider_id", riders, "__rider_ok", src)
     c, r = F.col("cancelled"), F.col("star_rating")
     rules = [
         F.when(c.isNull(), F.lit("null_cancelled")),
@@ -108,15 +118,17 @@ class CleanRides:
     quarantine: DataFrame
 
 
-def quarantine_rules(current: DataFrame, drivers: DataFrame, riders: DataFrame) -> DataFrame:
+def quarantine_rules(
+    current: DataFrame, drivers: DataFrame, riders: DataFrame, hot_source: DataFrame | None = None
+) -> DataFrame:
     """Current versions with ``broken_rules`` limited to the rules that quarantine a ride:
     null cancelled flag, rating outside 1-5, unknown driver, unknown rider."""
-    return with_rule_checks(current, drivers, riders, full=False)
+    return with_rule_checks(current, drivers, riders, full=False, hot_source=hot_source)
 
 
 def clean_rides(rides: DataFrame, drivers: DataFrame, riders: DataFrame) -> CleanRides:
     """Split current rides into the clean table and the quarantine (with their rules)."""
-    checked = quarantine_rules(current_rides(rides), drivers, riders)
+    checked = quarantine_rules(current_rides(rides), drivers, riders, hot_source=rides)
     ok = F.size("broken_rules") == 0
     return CleanRides(
         clean=checked.where(ok).select(*RIDE_COLUMNS),
