@@ -11,7 +11,7 @@ from ridelens import jobs
 from ridelens.functions import age_years, daypart
 from ridelens.operators.features import encoding_pipeline, key_fraction, keyed_folds, keyed_split, one_hot_slots
 from ridelens.plans import modeling as md
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (jobs.ride_feature_vectors, md.RIDE_FEATURE_VECTORS_SQL),

@@ -10,7 +10,7 @@ import pytest
 from ridelens import jobs
 from ridelens.plans import exploration as ex
 from ridelens.plans import profiles as pr
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (jobs.inactive_drivers, ex.INACTIVE_DRIVERS_SQL),

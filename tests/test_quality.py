@@ -11,7 +11,7 @@ from ridelens import jobs
 from ridelens.plans import quality as qa
 from ridelens.sources import SchemaMismatch, read_table
 from ridelens.sources.tables import check_schema
-from tests.oracle import assert_same, duckdb_result
+from tests.sql_check import assert_same, duckdb_result
 
 CASES = [
     (jobs.validate_rides, qa.VALIDATE_RIDES_SQL),

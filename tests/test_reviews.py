@@ -10,7 +10,7 @@ from ridelens import jobs
 from ridelens.functions import ENGLISH_STOP_WORDS, remove_stop_words, tokenize
 from ridelens.operators.text_mining import top_terms
 from ridelens.plans import reviews as rv
-from tests.oracle import assert_same, duckdb_result
+from tests.sql_check import assert_same, duckdb_result
 
 CASES = [
     (jobs.review_tokens, rv.REVIEW_TOKENS_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ridelens import jobs
-from tests.oracle import duckdb_result
+from tests.sql_check import duckdb_result
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

@@ -14,7 +14,7 @@ from ridelens.plans import quality as qa
 from ridelens.sources import read_table
 from ridelens.streaming import fold_deltas, read_table_snapshot
 from ridelens.streaming import maintained as rs
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (jobs.stream_clean_rides, qa.CLEAN_RIDES_SQL),
