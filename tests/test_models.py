@@ -124,3 +124,31 @@ def test_forest_importances_laws(spark, src):
     assert sum(imp.values()) == pytest.approx(1.0)
     colour_slots = range(4, 4 + 6)
     assert all(imp[0] > imp[j] for j in colour_slots if j in imp)
+
+
+def test_lasso_summary_metrics_recompute_from_coefficients(spark, src, table):
+    from ridelens.operators.features import keyed_split
+
+    rep = md.rating_regression(spark, src, AS_OF, with_holdout=False)
+    figures = {r.name: r.value for r in rep.summary.collect()}
+    train, _ = keyed_split(table, 0.8, md.SPLIT_SEED)
+    x, y = _xy(train)
+    w = np.array([figures[f"coef_{j}"] for j in range(x.shape[1])])
+    pred = figures["intercept"] + x @ w
+    rmse = float(np.sqrt(np.mean((y - pred) ** 2)))
+    r2 = 1 - float(np.sum((y - pred) ** 2) / np.sum((y - y.mean()) ** 2))
+    assert figures["train_rmse"] == pytest.approx(rmse, rel=1e-9)
+    assert figures["train_r2"] == pytest.approx(r2, rel=1e-9)
+
+
+def test_forest_fit_has_100_shallow_trees(spark, src):
+    trees = md.forest_fit(spark, src, AS_OF).collect()
+    assert len(trees) == 100
+    assert all(t.depth <= 5 and t.nodes >= 1 and t.weight == 1.0 for t in trees)
+
+
+def test_predicted_scores_are_consistent(spark, src):
+    scored = md.predict_high_rating(spark, src, AS_OF).toPandas()
+    assert scored.probability_1.between(0, 1).all()
+    assert ((scored.probability_1 > 0.5) == (scored.prediction == 1.0)).all()
+    assert set(scored.high_rating.unique()) <= {0.0, 1.0}
