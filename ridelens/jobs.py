@@ -229,14 +229,15 @@ def validate_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_rides(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Build (or upsert into) the clean rides table and return its newest snapshot.
+    """Upsert all rides rows into the clean rides store and return the clean table.
 
-    Writes ``clean/`` and ``quarantine/`` under a new snapshot of
-    ``table_root`` (default: a new folder under ``spark.checkpoint.dir``).
+    The store at ``table_root`` (default: a new folder under
+    ``spark.checkpoint.dir``) keeps clean and quarantined current versions;
+    ``quality.read_quarantine`` reads the quarantined ones with their rules.
     """
     rides, drivers, riders = _t(spark, data_dir, "rides", "drivers", "riders")
     root = table_root or output_root(spark, "clean_rides")
-    qa.write_clean_rides(spark, rides, drivers, riders, root)
+    qa.merge_clean_rides(spark, rides, drivers, riders, root)
     return qa.read_clean_rides(spark, root)
 
 
@@ -422,7 +423,7 @@ def stream_clean_rides(spark: SparkSession, data_dir: str, out_root: str | None
     table, ckpt = _stream_paths(spark, "stream_clean_rides", out_root)
     stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
     st.start_clean_rides(spark, stream, drivers, riders, table, ckpt).awaitTermination()
-    return st.read_stream_clean_rides(spark, table)
+    return qa.read_clean_rides(spark, table)
 
 
 def stream_rating_by_make(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:

@@ -7,13 +7,14 @@ an upsert by id: the previous clean and quarantined rows are merged with the
 new rows, the latest version per id wins, and the result is re-validated, so
 loading in batches gives the same table as loading everything at once.
 
-Tables are written as snapshots: each run writes a new folder, and readers
-take the newest committed one, so a run that dies half-way never leaves a
-half-written table behind, and a rerun starts again from the last good one.
+The store is partitioned by ride day and each load rewrites only the days
+its rows touch; a load that dies half-way is repaired by rerunning it, since
+merging is idempotent.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,54 +150,70 @@ WHERE cancelled IS NOT NULL
 )
 
 
-def write_clean_rides(
+# The clean rides store: every ride's current version with the rules it
+# breaks (none for clean rides), partitioned by the ride's local start day.
+STORE = T.StructType(QUARANTINE.fields + [T.StructField("day", T.DateType())])
+
+
+def merge_clean_rides(
     spark: SparkSession,
     new_rows: DataFrame,
     drivers: DataFrame,
     riders: DataFrame,
-    table_root: str,
-    number: int | None = None,
-) -> str:
-    """Upsert ``new_rows`` into the clean rides table at ``table_root``; returns the new snapshot.
-
-    The previous snapshot's clean and quarantined rows are merged with the new
-    rows by id (a later ``ingested_at`` wins, copies collapse), re-validated,
-    and written as the next snapshot: ``clean/`` and ``quarantine/``. Rerunning
-    with rows already loaded changes nothing. ``number`` names the snapshot to
-    write (a streaming batch id); if it is already committed nothing is done.
+    store: str,
+    staging: str | None = None,
+) -> None:
+    """Upsert rides rows into the clean rides store by id, rewriting only the days they touch.
+
+    The store holds one row per ride id (its current version) with
+    ``broken_rules``, partitioned by ``day``, the local date of the ride's
+    start. A ride's start time is the same in all its versions (corrections
+    change the rating), so all versions of a ride share a partition: new and
+    late rides touch recent days, a correction touches its ride's day. The
+    touched days reach the store scan as a scalar-subquery partition filter,
+    so only those folders are read; their rows are merged with the new rows
+    (latest ``ingested_at`` wins, copies collapse), re-validated against the
+    current drivers and riders, and written back with dynamic partition
+    overwrite through ``staging``, a new folder this call creates and then
+    removes. Merging is idempotent: rerunning with rows already loaded, or
+    replaying a streaming micro-batch, changes nothing.
     """
-    if number is None:
-        number = snap.next_number(spark, table_root)
-    target = snap.snapshot_path(table_root, number)
-    if snap.is_committed(spark, table_root, number):
-        return target
-    rows = new_rows.select(*RIDE_COLUMNS)
-    prev = snap.newest_snapshot(spark, table_root, before=number)
-    if prev:
-        rows = rows.unionByName(spark.read.schema(RIDES).parquet(prev + "/clean")).unionByName(
-            spark.read.schema(QUARANTINE).parquet(prev + "/quarantine").select(*RIDE_COLUMNS)
-        )
-    built = clean_rides(rows, drivers, riders)
-    built.clean.write.mode("overwrite").parquet(target + "/clean")
-    built.quarantine.write.mode("overwrite").parquet(target + "/quarantine")
-    snap.commit(spark, table_root, number)
-    return target
-
-
-def read_clean_rides(spark: SparkSession, table_root: str) -> DataFrame:
-    """The clean rides table as of its newest committed snapshot."""
-    path = snap.newest_snapshot(spark, table_root)
-    if path is None:
-        raise FileNotFoundError(f"no committed clean rides snapshot under {table_root}")
-    return spark.read.schema(RIDES).parquet(path + "/clean")
-
-
-def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
-    """Quarantined current rides, with their broken rules, as of the newest snapshot."""
-    path = snap.newest_snapshot(spark, table_root)
-    if path is None:
-        raise FileNotFoundError(f"no committed clean rides snapshot under {table_root}")
-    return spark.read.schema(QUARANTINE).parquet(path + "/quarantine")
+    new = new_rows.select(*RIDE_COLUMNS).withColumn("day", F.to_date("date_time"))
+    merged_input = new
+    if snap.exists(spark, f"{store}/{snap.MARKER}"):
+        touched = new.select(F.collect_set("day").alias("days")).scalar()
+        existing = spark.read.schema(STORE).parquet(store)
+        old = existing.where(F.array_contains(touched, F.col("day"))).select(*RIDE_COLUMNS, "day")
+        merged_input = new.unionByName(old)
+    staging = staging or f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    checked = quarantine_rules(current_rides(merged_input), drivers, riders, hot_source=new)
+    checked.select(*RIDE_COLUMNS, "broken_rules", "day").write.mode("overwrite").partitionBy("day").parquet(staging)
+    (
+        spark.read.schema(STORE).parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(store)
+    )
+    snap.touch(spark, f"{store}/{snap.MARKER}")
+    snap.remove_tree(spark, staging)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """Every current version in the clean rides store, with its ``broken_rules``."""
+    if not snap.exists(spark, f"{store}/{snap.MARKER}"):
+        raise FileNotFoundError(f"no clean rides store at {store}")
+    return spark.read.schema(STORE).parquet(store).drop("day")
+
+
+def read_clean_rides(spark: SparkSession, store: str) -> DataFrame:
+    """The clean rides table: current versions that break no rule."""
+    return read_store(spark, store).where(F.size("broken_rules") == 0).select(*RIDE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """Quarantined current versions with the rules they break."""
+    return read_store(spark, store).where(F.size("broken_rules") > 0)
 
 
 # --------------------------------------------------------------------------

@@ -3,10 +3,7 @@
 from ridelens.streaming.changes import history_deltas, version_history
 from ridelens.streaming.maintained import (
     fold_deltas,
-    merge_into_store,
     read_driver_scorecard,
-    read_stream_clean_rides,
-    read_stream_quarantine,
     read_hourly_ride_counts,
     read_table_snapshot,
     rides_stream,
@@ -18,9 +15,7 @@ from ridelens.streaming.maintained import (
 
 __all__ = [
     "fold_deltas",
-    "merge_into_store",
-    "read_stream_clean_rides",
-    "read_stream_quarantine",
+
     "read_driver_scorecard",
     "read_hourly_ride_counts",
     "read_table_snapshot",

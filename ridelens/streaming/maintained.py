@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.functions.ratings import normalized_make
-from ridelens.operators.versions import current_rides
-from ridelens.plans.quality import QUARANTINE, RIDE_COLUMNS, quarantine_rules
+from ridelens.plans.quality import merge_clean_rides
 from ridelens.operators.relational import attach
 from ridelens.sources import snapshots as snap
 from ridelens.sources.schemas import RIDES
@@ -55,68 +54,6 @@ def _start(
 # Clean rides
 
 
-# The clean rides store: current versions with their broken rules, partitioned
-# by the ride's local start day.
-STORE = T.StructType(QUARANTINE.fields + [T.StructField("day", T.DateType())])
-
-
-def merge_into_store(
-    spark: SparkSession,
-    rows: DataFrame,
-    drivers: DataFrame,
-    riders: DataFrame,
-    store: str,
-    staging: str,
-) -> None:
-    """Merge rides rows into the current-version store, rewriting only the days they touch.
-
-    The store holds one row per ride id (its current version) with
-    ``broken_rules``, partitioned by ``day``, the local date of the ride's
-    start. A ride's start time does not change between its versions, so all
-    versions of a ride share a partition. New and late rides touch recent
-    days; a correction touches its ride's day. The touched days reach the
-    store scan as a scalar-subquery partition filter, so only those folders
-    are read; they are merged with the new rows (latest ``ingested_at``
-    wins), re-validated, and written back with dynamic partition overwrite
-    through ``staging``, a new folder this call creates and removes. Merging
-    is idempotent, so a batch replayed after a restart changes nothing.
-    """
-    new = rows.select(*RIDE_COLUMNS).withColumn("day", F.to_date("date_time"))
-    merged_input = new
-    target = snap.snapshot_path(store, 0)
-    if snap.is_committed(spark, store, 0):
-        touched = new.select(F.collect_set("day").alias("days")).scalar()
-        existing = spark.read.schema(STORE).parquet(target)
-        old = existing.where(F.array_contains(touched, F.col("day"))).select(*RIDE_COLUMNS, "day")
-        merged_input = new.unionByName(old)
-    checked = quarantine_rules(current_rides(merged_input), drivers, riders)
-    checked.select(*RIDE_COLUMNS, "broken_rules", "day").write.mode("overwrite").partitionBy("day").parquet(staging)
-    (
-        spark.read.schema(STORE).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(target)
-    )
-    snap.commit(spark, store, 0)
-    snap.remove_tree(spark, staging)
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """Every current version in the store, with its ``broken_rules``."""
-    return spark.read.schema(STORE).parquet(snap.snapshot_path(store, 0)).drop("day")
-
-
-def read_stream_clean_rides(spark: SparkSession, store: str) -> DataFrame:
-    """The clean rides table: current versions that break no rule."""
-    return read_store(spark, store).where(F.size("broken_rules") == 0).select(*RIDE_COLUMNS)
-
-
-def read_stream_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    """Quarantined current versions with the rules they break."""
-    return read_store(spark, store).where(F.size("broken_rules") > 0)
-
-
 def start_clean_rides(
     spark: SparkSession,
     stream: DataFrame,
@@ -129,7 +66,7 @@ def start_clean_rides(
     """Upsert each micro-batch into the clean rides store by ride id (quarantine included)."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_into_store(spark, batch, drivers, riders, store, f"{checkpoint.rstrip('/')}/_staging/batch={batch_id}")
+        merge_clean_rides(spark, batch, drivers, riders, store, f"{checkpoint.rstrip('/')}/_staging/batch={batch_id}")
 
     return _start(stream, sink, checkpoint, available_now)
 

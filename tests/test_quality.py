@@ -36,10 +36,10 @@ def test_clean_rides_upsert_in_batches_equals_one_run(spark, odd, scratch):
     riders = read_table(spark, odd, "riders")
     cut = rides.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
     root = os.path.join(scratch, "clean")
-    qa.write_clean_rides(spark, rides.where(F.col("ingested_at") <= cut), drivers, riders, root)
-    qa.write_clean_rides(spark, rides.where(F.col("ingested_at") > cut), drivers, riders, root)
+    qa.merge_clean_rides(spark, rides.where(F.col("ingested_at") <= cut), drivers, riders, root)
+    qa.merge_clean_rides(spark, rides.where(F.col("ingested_at") > cut), drivers, riders, root)
     # A rerun with rows that were already loaded changes nothing.
-    qa.write_clean_rides(spark, rides.where(F.col("ingested_at") > cut), drivers, riders, root)
+    qa.merge_clean_rides(spark, rides.where(F.col("ingested_at") > cut), drivers, riders, root)
     batched = qa.read_clean_rides(spark, root)
     whole = qa.clean_rides(rides, drivers, riders).clean
     assert batched.count() == whole.count()
