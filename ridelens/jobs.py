@@ -57,6 +57,11 @@ def rating_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.rating_by_make(rides, drivers)
 
 
+def rating_by_make_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    rides, drivers = _t(spark, data_dir, "rides", "drivers")
+    return ex.rating_by_make_matrix(rides, drivers)
+
+
 def student_rides_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     rides, riders = _t(spark, data_dir, "rides", "riders")
     return ex.student_rides_by_daypart(rides, riders)

@@ -62,8 +62,16 @@ def rating_by_make(rides: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def rating_by_make_matrix(rides: DataFrame, drivers: DataFrame, makes: list[str] | None = None) -> DataFrame:
-    """The same counts as a matrix: one row per rating, one column per make, empty cells null."""
+    """The same counts as a matrix: one row per stored rating, one column per make.
+
+    Empty cells are null. Without ``makes``, the column values are the
+    distinct normalised makes of the drivers table (a bounded list: one entry
+    per make), sorted, so the pivot needs no discovery pass over the rides.
+    """
     cells = rating_by_make(rides, drivers)
+    if makes is None:
+        found = drivers.select(normalized_make().alias("m")).where(F.col("m").isNotNull()).distinct()
+        makes = sorted(r.m for r in found.collect())
     return cells.groupBy("star_rating").pivot("vehicle_make", makes).agg(F.sum("rides"))
 
 

@@ -58,3 +58,18 @@ ORDERED = {jobs.rating_by_reviewed, jobs.rating_by_vehicle_year, jobs.rating_by_
 def test_job_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql, ordered=job in ORDERED)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_rating_matrix_equals_long_form(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    matrix = jobs.rating_by_make_matrix(spark, data_dir)
+    makes = matrix.columns[1:]
+    assert makes == sorted(makes)
+    cells = {}
+    for row in matrix.collect():
+        for m in makes:
+            if row[m] is not None:
+                cells[(row.star_rating, m)] = row[m]
+    long = {(r.star_rating, r.vehicle_make): r.rides for r in jobs.rating_by_make(spark, data_dir).collect()}
+    assert cells == long
