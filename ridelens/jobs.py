@@ -370,8 +370,18 @@ def predict_star_rating(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     return md.rating_regression(spark, _sources(spark, data_dir), as_of, with_holdout=False).test_predictions
 
 
-def rating_regression(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return md.rating_regression(spark, _sources(spark, data_dir), as_of).result
+def rating_regression(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, report_dir: str | None = None
+) -> DataFrame:
+    """Tuned lasso of star ratings; writes the curves, training summary and test predictions.
+
+    The parts go to ``report_dir`` (default: a new folder under the shared
+    checkpoint folder); the returned row holds both chosen penalties and the
+    test RMSE and R².
+    """
+    report = md.rating_regression(spark, _sources(spark, data_dir), as_of)
+    paths = md.write_report(report, report_dir or output_root(spark, "rating_regression"))
+    return spark.read.parquet(paths["result"])
 
 
 def rating_regression_pre_ride(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -394,8 +404,17 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, as_of: str =
     return md.forest_feature_importances(spark, _sources(spark, data_dir), as_of)
 
 
-def high_rating_classification(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return md.high_rating_classification(spark, _sources(spark, data_dir), as_of).result
+def high_rating_classification(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, report_dir: str | None = None
+) -> DataFrame:
+    """Tuned five-star forest; writes the label check, tuning curve, test scores and ROC points.
+
+    The parts go to ``report_dir`` (default: a new folder under the shared
+    checkpoint folder); the returned row holds the test metrics.
+    """
+    report = md.high_rating_classification(spark, _sources(spark, data_dir), as_of)
+    paths = md.write_report(report, report_dir or output_root(spark, "high_rating_classification"))
+    return spark.read.parquet(paths["result"])
 
 
 # ---------------------------------------------------------------- sketches

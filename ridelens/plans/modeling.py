@@ -258,6 +258,20 @@ def rating_regression(spark: SparkSession, src: Sources, as_of, numeric=None, wi
     )
 
 
+def write_report(report, folder: str) -> dict[str, str]:
+    """Write every table of a report (dataclass of DataFrames) to ``folder/<part>``; returns the paths."""
+    import dataclasses
+
+    paths = {}
+    for field in dataclasses.fields(report):
+        value = getattr(report, field.name)
+        if isinstance(value, DataFrame):
+            path = f"{folder.rstrip('/')}/{field.name}"
+            value.write.mode("errorifexists").parquet(path)
+            paths[field.name] = path
+    return paths
+
+
 def rating_regression_pre_ride(spark: SparkSession, src: Sources, as_of) -> DataFrame:
     """The rating regression without the review flag: only facts known before the ride ends."""
     rep = rating_regression(spark, src, as_of, numeric=PRE_RIDE_NUMERIC_FEATURES, with_holdout=False)
