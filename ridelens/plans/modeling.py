@@ -108,13 +108,14 @@ RIDE_FEATURE_VECTORS_SQL = (
     + """,
 ci AS (SELECT color, row_number() OVER (ORDER BY count(*) DESC, color) - 1 AS ix FROM rows GROUP BY color),
 mi AS (SELECT make, row_number() OVER (ORDER BY count(*) DESC, make) - 1 AS ix FROM rows GROUP BY make),
-nc AS (SELECT count(*) AS n FROM ci), nm AS (SELECT count(*) AS n FROM mi)
 SELECT r.id,
        list_concat([r.reviewed, r.age, r.income, r.vehicle_year]::DOUBLE[],
-                   list_transform(range(nc.n - 1), lambda i: CASE WHEN i = ci.ix THEN 1.0 ELSE 0.0 END)::DOUBLE[],
-                   list_transform(range(nm.n - 1), lambda i: CASE WHEN i = mi.ix THEN 1.0 ELSE 0.0 END)::DOUBLE[]) AS features,
+                   list_transform(range((SELECT count(*) FROM ci) - 1),
+                                  lambda i: CASE WHEN i = ci.ix THEN 1.0 ELSE 0.0 END)::DOUBLE[],
+                   list_transform(range((SELECT count(*) FROM mi) - 1),
+                                  lambda i: CASE WHEN i = mi.ix THEN 1.0 ELSE 0.0 END)::DOUBLE[]) AS features,
        r.star_rating
-FROM rows r JOIN ci USING (color) JOIN mi USING (make) CROSS JOIN nc CROSS JOIN nm
+FROM rows r JOIN ci USING (color) JOIN mi USING (make)
 """
 )
 

@@ -77,10 +77,9 @@ def review_term_counts(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 REVIEW_TERM_COUNTS_SQL = f"""
 WITH vocab AS ({_top_terms_sql(TOKENS_SQL)}),
-r AS (SELECT ride_id, {TOKENS_SQL} AS tokens FROM ride_reviews),
-c AS (SELECT r.ride_id, v.term_index, v.term, CAST(len(list_filter(r.tokens, lambda x: x = v.term)) AS BIGINT) AS count
-      FROM r CROSS JOIN vocab v)
-SELECT * FROM c WHERE count > 0
+r AS (SELECT ride_id, {TOKENS_SQL} AS tokens FROM ride_reviews)
+SELECT r.ride_id, v.term_index, v.term, CAST(len(list_filter(r.tokens, lambda x: x = v.term)) AS BIGINT) AS count
+FROM r JOIN vocab v ON list_contains(r.tokens, v.term)
 """
 
 
@@ -105,6 +104,7 @@ def keyword_rating_effect(
 
 
 def _keyword_sql(vocab_tokens_sql: str) -> str:
+    # The "false" groups are the totals over all reviews minus the "true" groups.
     return (
         "WITH"
         + CURRENT_RIDES_SQL
@@ -112,10 +112,22 @@ def _keyword_sql(vocab_tokens_sql: str) -> str:
 vocab AS ({_top_terms_sql(vocab_tokens_sql)}),
 r AS (SELECT {FILTERED_SQL} AS filtered,
              CASE WHEN c.star_rating BETWEEN 1 AND 5 THEN c.star_rating END AS rating
-      FROM ride_reviews v LEFT JOIN current_rides c ON c.id = v.ride_id)
-SELECT v.term, v.term_index, list_contains(r.filtered, v.term) AS contains_word,
-       CAST(count(r.rating) AS BIGINT) AS rating_count, avg(r.rating) AS mean_rating
-FROM r CROSS JOIN vocab v GROUP BY 1, 2, 3
+      FROM ride_reviews v LEFT JOIN current_rides c ON c.id = v.ride_id),
+hit AS (SELECT v.term, v.term_index, count(*) AS reviews, count(r.rating) AS n, sum(r.rating) AS s
+        FROM r JOIN vocab v ON list_contains(r.filtered, v.term) GROUP BY 1, 2),
+tot AS (SELECT count(*) AS reviews, count(rating) AS n, sum(rating) AS s FROM r),
+groups AS (
+  SELECT term, term_index, true AS contains_word, reviews, n, s FROM hit
+  UNION ALL
+  SELECT v.term, v.term_index, false,
+         (SELECT reviews FROM tot) - coalesce(h.reviews, 0),
+         (SELECT n FROM tot) - coalesce(h.n, 0),
+         (SELECT s FROM tot) - coalesce(h.s, 0)
+  FROM vocab v LEFT JOIN hit h USING (term, term_index)
+)
+SELECT term, term_index, contains_word, CAST(n AS BIGINT) AS rating_count,
+       CASE WHEN n > 0 THEN s / n END::DOUBLE AS mean_rating
+FROM groups WHERE reviews > 0
 """
     )
 
