@@ -75,6 +75,23 @@ def start_clean_rides(
 # Signed-delta aggregate tables
 
 
+class SnapshotRetention:
+    """Removes a sink's older snapshots, but only those this run wrote itself.
+
+    The newest ``keep`` snapshots stay, so a reader that picked the previous
+    one while a batch was committing still finds its files.
+    """
+
+    def __init__(self, spark: SparkSession, table_root: str, keep: int = 2):
+        self.spark, self.root, self.keep, self.made = spark, table_root, keep, []
+
+    def committed(self, number: int) -> None:
+        self.made.append(number)
+        while len(self.made) > self.keep:
+            old = self.made.pop(0)
+            snap.remove_tree(self.spark, snap.snapshot_path(self.root, old))
+
+
 def fold_deltas(
     spark: SparkSession,
     deltas: DataFrame,
@@ -82,6 +99,7 @@ def fold_deltas(
     table_root: str,
     keys: list[str],
     measures: dict[str, Column],
+    retention: SnapshotRetention | None = None,
 ) -> None:
     """Add one batch's signed measures, summed per key, to the table's previous snapshot.
 
@@ -98,6 +116,8 @@ def fold_deltas(
     table = summed.groupBy(*keys).agg(*[F.sum(n).cast("bigint").alias(n) for n in names]).where(F.col(names[0]) != 0)
     table.write.mode("overwrite").parquet(snap.snapshot_path(table_root, batch_id))
     snap.commit(spark, table_root, batch_id)
+    if retention is not None:
+        retention.committed(batch_id)
 
 
 def read_table_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
@@ -113,10 +133,12 @@ def start_rating_by_make(
     """Keep current rides per (stored rating, normalised make) up to date; corrections move cells."""
     columns = ["driver_id", "star_rating"]
     makes = drivers.select("id", normalized_make().alias("vehicle_make"))
+    retention = SnapshotRetention(spark, table_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         matched = attach(history_deltas(batch, columns), makes, "driver_id", "id", ["vehicle_make"])
-        fold_deltas(spark, matched, batch_id, table_root, ["star_rating", "vehicle_make"], {"rides": F.col("sign")})
+        keys = ["star_rating", "vehicle_make"]
+        fold_deltas(spark, matched, batch_id, table_root, keys, {"rides": F.col("sign")}, retention)
 
     return _start(version_history(stream, columns), sink, checkpoint, available_now, "update")
 
@@ -131,16 +153,12 @@ def start_hourly_ride_counts(
     """
     hours = stream.withColumn("hour_start", F.date_format(F.date_trunc("hour", "date_time"), "yyyy-MM-dd HH:mm:ss"))
     columns = ["hour_start", "cancelled"]
+    retention = SnapshotRetention(spark, table_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fold_deltas(
-            spark,
-            history_deltas(batch, columns),
-            batch_id,
-            table_root,
-            ["hour_start"],
-            {"rides": F.col("sign"), "cancelled": F.col("sign") * F.coalesce(F.col("cancelled") == 1, F.lit(False)).cast("int")},
-        )
+        cancelled = F.coalesce(F.col("cancelled") == 1, F.lit(False)).cast("int")
+        measures = {"rides": F.col("sign"), "cancelled": F.col("sign") * cancelled}
+        fold_deltas(spark, history_deltas(batch, columns), batch_id, table_root, ["hour_start"], measures, retention)
 
     return _start(version_history(hours, columns), sink, checkpoint, available_now, "update")
 
@@ -169,9 +187,11 @@ def start_driver_scorecard(
 ) -> StreamingQuery:
     """Per-driver ride and rating totals, upserted by driver id from each micro-batch's changes."""
     columns = ["driver_id", "cancelled", "star_rating"]
+    retention = SnapshotRetention(spark, table_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fold_deltas(spark, history_deltas(batch, columns), batch_id, table_root, ["driver_id"], scorecard_measures())
+        deltas = history_deltas(batch, columns)
+        fold_deltas(spark, deltas, batch_id, table_root, ["driver_id"], scorecard_measures(), retention)
 
     return _start(version_history(stream, columns), sink, checkpoint, available_now, "update")
 

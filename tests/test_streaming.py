@@ -69,3 +69,17 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
         fold_deltas(spark, deltas, 0, root, ["star_rating"], {"rides": F.col("sign")})
     got = {r.star_rating: r.rides for r in read_table_snapshot(spark, root).collect()}
     assert got == {5: 1}
+
+
+def test_retention_keeps_the_newest_snapshots_it_made(spark, scratch):
+    from ridelens.sources import snapshots as snap
+    from ridelens.streaming.maintained import SnapshotRetention
+
+    # Made-up signed changes, for the retention check only.
+    deltas = spark.createDataFrame([(1, 1, 5)], "id long, sign int, star_rating int")
+    root = os.path.join(scratch, "kept")
+    keep = SnapshotRetention(spark, root, keep=2)
+    for batch_id in range(4):
+        fold_deltas(spark, deltas, batch_id, root, ["star_rating"], {"rides": F.col("sign")}, keep)
+    assert [n for n, _, ok in snap.list_snapshots(spark, root) if ok] == [2, 3]
+    assert {r.star_rating: r.rides for r in read_table_snapshot(spark, root).collect()} == {5: 4}
