@@ -215,10 +215,19 @@ FROM current_rides GROUP BY 1
 
 
 def reviews_with_ratings(reviews: DataFrame, rides: DataFrame) -> DataFrame:
-    """Every review with the stored rating of its ride's current version (null when unknown)."""
-    cur = current_rides(rides).select(F.col("id").alias("__ride"), "star_rating")
-    joined = reviews.join(cur, reviews["ride_id"] == cur["__ride"], "left")
-    return joined.select("ride_id", "review", "star_rating")
+    """Every review with the stored rating of its ride's current version (null when unknown).
+
+    Identical review rows are first collapsed to one row with a count (a
+    map-side-combined aggregate), so a flood of copies crosses the shuffle
+    as one row; ride ids holding at least 1% of reviews are salted by the
+    review text. The copies are restored after the join, so the output has
+    exactly one row per stored review row.
+    """
+    copies = reviews.groupBy("ride_id", "review").agg(F.count(F.lit(1)).alias("__copies"))
+    cur = current_rides(rides).select("id", "star_rating")
+    joined = attach_salted(copies, cur, "ride_id", "id", ["star_rating"], hot_keys(reviews, "ride_id"), "left", salt_by="review")
+    restored = joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))))
+    return restored.select("ride_id", "review", "star_rating")
 
 
 REVIEWS_WITH_RATINGS_SQL = (
@@ -232,9 +241,16 @@ FROM ride_reviews v LEFT JOIN current_rides r ON r.id = v.ride_id
 
 
 def orphan_reviews(reviews: DataFrame, rides: DataFrame) -> DataFrame:
-    """Reviews (copies included) whose ride id matches no rides row."""
+    """Reviews (copies included) whose ride id matches no rides row.
+
+    Identical review rows cross the anti join once (with a count) and are
+    restored afterwards; the rides side is reduced to distinct ids map-side.
+    """
+    copies = reviews.groupBy("ride_id", "review").agg(F.count(F.lit(1)).alias("__copies"))
     ids = rides.select(F.col("id").alias("__ride")).distinct()
-    return reviews.join(ids, reviews["ride_id"] == ids["__ride"], "left_anti").select("ride_id", "review")
+    orphans = copies.join(ids, copies["ride_id"] == ids["__ride"], "left_anti")
+    restored = orphans.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))))
+    return restored.select("ride_id", "review")
 
 
 ORPHAN_REVIEWS_SQL = """

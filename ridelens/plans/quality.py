@@ -87,7 +87,10 @@ def validate_rides(rides: DataFrame, drivers: DataFrame, riders: DataFrame) -> D
     Exact copies give one row. Checking every stored row (not only current
     ones) shows where bad data enters.
     """
-    checked = with_rule_checks(rides.select("id", "ingested_at", "driver_id", "rider_id", "cancelled", "star_rating", "distance"), drivers, riders)
+    # Copies are identical, so deduplicate first (map-side): a flood of copies
+    # of one row then crosses the joins as a single row.
+    rows = rides.select("id", "ingested_at", "driver_id", "rider_id", "cancelled", "star_rating", "distance").distinct()
+    checked = with_rule_checks(rows, drivers, riders, hot_source=rides)
     return checked.select("id", "ingested_at", F.explode("broken_rules").alias("rule")).distinct()
 
 
