@@ -190,7 +190,11 @@ def merge_clean_rides(
         merged_input = new.unionByName(old)
     staging = staging or f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     checked = quarantine_rules(current_rides(merged_input), drivers, riders, hot_source=new)
-    checked.select(*RIDE_COLUMNS, "broken_rules", "day").write.mode("overwrite").partitionBy("day").parquet(staging)
+    # Rebalance by day: adaptive execution gives each day a few well-sized
+    # files (splitting busy days, merging quiet ones) instead of one small
+    # file per task and day.
+    out = checked.select(*RIDE_COLUMNS, "broken_rules", "day").hint("rebalance", "day")
+    out.write.mode("overwrite").partitionBy("day").parquet(staging)
     (
         spark.read.schema(STORE).parquet(staging)
         .write.mode("overwrite")
