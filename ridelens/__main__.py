@@ -33,6 +33,20 @@ def job_names() -> list[str]:
     return sorted(out)
 
 
+def describe(name: str) -> str:
+    """First docstring line of a job, or of the analysis function of the same name."""
+    import importlib
+
+    doc = getattr(jobs, name).__doc__
+    if not doc:
+        for module in ("exploration", "profiles", "quality", "reviews", "sketches", "modeling"):
+            fn = getattr(importlib.import_module(f"ridelens.plans.{module}"), name, None)
+            if fn is not None and fn.__doc__:
+                doc = fn.__doc__
+                break
+    return (doc or "").strip().splitlines()[0] if doc else ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ridelens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -42,7 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(job_names()))
+        names = job_names()
+        width = max(len(n) for n in names)
+        print("\n".join(f"{n.ljust(width)}  {describe(n)}" for n in names))
         return 0
     if args.job not in job_names() or not args.data_dir or not args.out_dir:
         parser.error("give a job from --list, a data folder and an output folder")

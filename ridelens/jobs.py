@@ -363,10 +363,12 @@ def lasso_kfold_tuning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
 
 
 def lasso_model_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Intercept, coefficients and training R² and RMSE of the 3-fold-tuned lasso, labelled train."""
     return md.rating_regression(spark, _sources(spark, data_dir), as_of, with_holdout=False).summary
 
 
 def predict_star_rating(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Held-out rides with the tuned lasso's unrounded star-rating prediction."""
     return md.rating_regression(spark, _sources(spark, data_dir), as_of, with_holdout=False).test_predictions
 
 
@@ -443,6 +445,7 @@ def _stream_paths(spark: SparkSession, job: str, out_root: str | None) -> tuple[
 
 
 def stream_clean_rides(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:
+    """Keep the clean rides store current from landed ride files; returns the clean table."""
     drivers, riders = _t(spark, data_dir, "drivers", "riders")
     table, ckpt = _stream_paths(spark, "stream_clean_rides", out_root)
     stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
@@ -451,6 +454,7 @@ def stream_clean_rides(spark: SparkSession, data_dir: str, out_root: str | None
 
 
 def stream_rating_by_make(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:
+    """Keep rides per (rating, make) current from landed ride files, corrections moving cells."""
     (drivers,) = _t(spark, data_dir, "drivers")
     table, ckpt = _stream_paths(spark, "stream_rating_by_make", out_root)
     stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
@@ -459,6 +463,7 @@ def stream_rating_by_make(spark: SparkSession, data_dir: str, out_root: str | No
 
 
 def stream_hourly_ride_counts(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:
+    """Keep rides and cancellations per local start hour current; late rows are never dropped."""
     table, ckpt = _stream_paths(spark, "stream_hourly_ride_counts", out_root)
     stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
     st.start_hourly_ride_counts(spark, stream, table, ckpt).awaitTermination()
@@ -466,6 +471,7 @@ def stream_hourly_ride_counts(spark: SparkSession, data_dir: str, out_root: str
 
 
 def stream_driver_scorecard(spark: SparkSession, data_dir: str, out_root: str | None = None, source: str | None = None) -> DataFrame:
+    """Keep per-driver ride and rating totals current, upserted by driver id."""
     table, ckpt = _stream_paths(spark, "stream_driver_scorecard", out_root)
     stream = st.rides_stream(spark, source or table_path(data_dir, "rides"))
     st.start_driver_scorecard(spark, stream, table, ckpt).awaitTermination()
