@@ -13,19 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def term_occurrences(df: DataFrame, tokens: str) -> DataFrame:
-    """Total occurrences of each term over all token arrays (map-side combined)."""
-    return df.select(F.explode(tokens).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
+def term_occurrences(df: DataFrame, tokens: str, weight: str | None = None) -> DataFrame:
+    """Total occurrences of each term over all token arrays (map-side combined).
+
+    With ``weight``, each row counts that many times (e.g. its number of copies).
+    """
+    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    exploded = df.select(F.explode(tokens).alias("term"), w.alias("__w"))
+    return exploded.groupBy("term").agg(F.sum("__w").alias("occurrences"))
 
 
-def top_terms(df: DataFrame, tokens: str, k: int = 10) -> DataFrame:
+def top_terms(df: DataFrame, tokens: str, k: int = 10, weight: str | None = None) -> DataFrame:
     """The ``k`` terms with most occurrences, ties by term ascending, with ``term_index`` 0..k-1.
 
     The ordering and limit run as a top-k sort on each partition followed by a
     merge of at most ``k`` rows per partition; the index is then numbered over
     those ``k`` rows only.
     """
-    counts = term_occurrences(df, tokens)
+    counts = term_occurrences(df, tokens, weight)
     top = counts.orderBy(F.col("occurrences").desc(), F.col("term").asc()).limit(k)
     idx = F.row_number().over(Window.orderBy(F.col("occurrences").desc(), F.col("term").asc())) - 1
     return top.select(idx.cast("int").alias("term_index"), "term", "occurrences")
@@ -60,12 +65,15 @@ def term_counts(df: DataFrame, tokens: str, vocab: DataFrame, keep: list[str]) -
     return df.select(*keep, F.explode(present).alias("c")).select(*keep, "c.term_index", "c.term", "c.count")
 
 
-def keyword_effect(df: DataFrame, membership_tokens: str, vocab: DataFrame, rating: Column) -> DataFrame:
+def keyword_effect(
+    df: DataFrame, membership_tokens: str, vocab: DataFrame, rating: Column, weight: str | None = None
+) -> DataFrame:
     """Per vocabulary term and ``contains_word``: count and mean of valid ratings.
 
     ``contains_word`` tests the term against ``membership_tokens``. Each input
     row yields one row per vocabulary term inside its stage; the grouped
-    aggregate then combines map-side down to at most two rows per term.
+    aggregate then combines map-side down to at most two rows per term. With
+    ``weight``, each row counts that many times.
     """
     df = df.withColumn("__vocab", vocabulary_array(vocab))
     v = F.col("__vocab")
@@ -78,9 +86,19 @@ def keyword_effect(df: DataFrame, membership_tokens: str, vocab: DataFrame, rati
             F.array_contains(toks, e["term"]).alias("contains_word"),
         ),
     )
-    exploded = df.select(F.explode(flags).alias("f"), rating.alias("__rating"))
-    return exploded.groupBy("f.term", "f.term_index", "f.contains_word").agg(
-        F.count("__rating").alias("rating_count"), F.avg("__rating").alias("mean_rating")
+    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    exploded = df.select(F.explode(flags).alias("f"), rating.alias("__rating"), w.alias("__w"))
+    rated_w = F.when(F.col("__rating").isNotNull(), F.col("__w"))
+    out = exploded.groupBy("f.term", "f.term_index", "f.contains_word").agg(
+        F.coalesce(F.sum(rated_w), F.lit(0)).cast("bigint").alias("rating_count"),
+        F.sum(F.col("__rating").cast("bigint") * F.col("__w")).alias("__sum"),
+    )
+    return out.select(
+        "term",
+        "term_index",
+        "contains_word",
+        "rating_count",
+        F.when(F.col("rating_count") > 0, F.col("__sum") / F.col("rating_count")).alias("mean_rating"),
     )
 
 

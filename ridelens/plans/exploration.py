@@ -214,19 +214,29 @@ FROM current_rides GROUP BY 1
 )
 
 
-def reviews_with_ratings(reviews: DataFrame, rides: DataFrame) -> DataFrame:
-    """Every review with the stored rating of its ride's current version (null when unknown).
+def rated_review_copies(reviews: DataFrame, rides: DataFrame) -> DataFrame:
+    """Distinct review rows with their number of ``copies`` and the ride's current stored rating.
 
-    Identical review rows are first collapsed to one row with a count (a
+    Identical review rows are collapsed to one row with a count (a
     map-side-combined aggregate), so a flood of copies crosses the shuffle
     as one row; ride ids holding at least 1% of reviews are salted by the
-    review text. The copies are restored after the join, so the output has
-    exactly one row per stored review row.
+    review text. Analyses weight by ``copies`` instead of re-expanding.
     """
-    copies = reviews.groupBy("ride_id", "review").agg(F.count(F.lit(1)).alias("__copies"))
+    copies = reviews.groupBy("ride_id", "review").agg(F.count(F.lit(1)).alias("copies"))
     cur = current_rides(rides).select("id", "star_rating")
-    joined = attach_salted(copies, cur, "ride_id", "id", ["star_rating"], hot_keys(reviews, "ride_id"), "left", salt_by="review")
-    restored = joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))))
+    hot = hot_keys(reviews, "ride_id")
+    joined = attach_salted(copies, cur, "ride_id", "id", ["star_rating"], hot, "left", salt_by="review")
+    return joined.select("ride_id", "review", "star_rating", "copies")
+
+
+def reviews_with_ratings(reviews: DataFrame, rides: DataFrame) -> DataFrame:
+    """Every review with the stored rating of its ride's current version (null when unknown).
+
+    Built from ``rated_review_copies``; the copies are restored at the end,
+    so the output has exactly one row per stored review row.
+    """
+    rated = rated_review_copies(reviews, rides)
+    restored = rated.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
     return restored.select("ride_id", "review", "star_rating")
 
 

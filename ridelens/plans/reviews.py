@@ -15,7 +15,7 @@ from ridelens.functions.stopwords import stop_words_sql_list
 from ridelens.functions.text import char_length, remove_stop_words, tokenize
 from ridelens.operators.text_mining import approx_top_terms, keyword_effect, term_counts, top_terms
 from ridelens.operators.versions import CURRENT_RIDES_SQL
-from ridelens.plans.exploration import reviews_with_ratings
+from ridelens.plans.exploration import rated_review_copies
 
 # SQL pieces (DuckDB dialect) shared by the SQL texts below.
 TOKENS_SQL = "regexp_extract_all(lower(review), '[A-Za-z0-9_]+')"
@@ -93,13 +93,12 @@ def keyword_rating_effect(
     tested against the filtered tokens, so a stop word in the vocabulary only
     ever has a ``false`` group.
     """
-    rated = reviews_with_ratings(reviews, rides).select(
-        tokenize("review").alias("tokens"), "star_rating"
+    # Each distinct review is tokenised once and weighted by its copies.
+    rated = rated_review_copies(reviews, rides).select(
+        tokenize("review").alias("tokens"), "star_rating", "copies"
     ).withColumn("filtered", remove_stop_words("tokens"))
-    # The left join keeps every review row exactly once, so the vocabulary is
-    # counted from the reviews alone, without the rides deduplication.
-    vocab = top_terms(review_tokens_without_stop_words(reviews), vocabulary_from, k).select("term_index", "term")
-    out = keyword_effect(rated, "filtered", vocab, valid_rating("star_rating"))
+    vocab = top_terms(rated, vocabulary_from, k, weight="copies").select("term_index", "term")
+    out = keyword_effect(rated, "filtered", vocab, valid_rating("star_rating"), weight="copies")
     return out.select("term", "term_index", "contains_word", "rating_count", "mean_rating")
 
 
@@ -151,14 +150,22 @@ REVIEW_KEYWORD_REPORT_SQL = _keyword_sql(TOKENS_SQL)
 
 def review_length_by_rating(reviews: DataFrame, rides: DataFrame) -> DataFrame:
     """Per stored star rating of the reviewed ride: reviews, mean tokens, mean and max characters."""
-    rated = reviews_with_ratings(reviews, rides)
-    chars = char_length("review")
-    return rated.groupBy("star_rating").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.avg(F.size(tokenize("review"))).alias("mean_tokens"),
-        F.avg(chars).alias("mean_chars"),
+    rated = rated_review_copies(reviews, rides)
+    chars = char_length("review").cast("bigint")
+    n = F.col("copies")
+    out = rated.groupBy("star_rating").agg(
+        F.sum(n).cast("bigint").alias("reviews"),
+        F.sum(F.size(tokenize("review")).cast("bigint") * n).alias("__tokens"),
+        F.sum(chars * n).alias("__chars"),
         F.max(chars).cast("int").alias("max_chars"),
     )
+    return out.select(
+        "star_rating",
+        "reviews",
+        (F.col("__tokens") / F.col("reviews")).alias("mean_tokens"),
+        (F.col("__chars") / F.col("reviews")).alias("mean_chars"),
+        "max_chars",
+    )
 
 
 REVIEW_LENGTH_BY_RATING_SQL = (
