@@ -183,7 +183,8 @@ def merge_clean_rides(
     """
     new = new_rows.select(*RIDE_COLUMNS).withColumn("day", F.to_date("date_time"))
     merged_input = new
-    if snap.exists(spark, f"{store}/{snap.MARKER}"):
+    first_load = not snap.exists(spark, f"{store}/{snap.MARKER}")
+    if not first_load:
         touched = new.select(F.collect_set("day").alias("days")).scalar()
         existing = spark.read.schema(STORE).parquet(store)
         old = existing.where(F.array_contains(touched, F.col("day"))).select(*RIDE_COLUMNS, "day")
@@ -194,16 +195,20 @@ def merge_clean_rides(
     # files (splitting busy days, merging quiet ones) instead of one small
     # file per task and day.
     out = checked.select(*RIDE_COLUMNS, "broken_rules", "day").hint("rebalance", "day")
-    out.write.mode("overwrite").partitionBy("day").parquet(staging)
-    (
-        spark.read.schema(STORE).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(store)
-    )
+    if first_load:
+        # Nothing is read from the store, so write it in place.
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store)
+    else:
+        out.write.mode("overwrite").partitionBy("day").parquet(staging)
+        (
+            spark.read.schema(STORE).parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(store)
+        )
+        snap.remove_tree(spark, staging)
     snap.touch(spark, f"{store}/{snap.MARKER}")
-    snap.remove_tree(spark, staging)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
