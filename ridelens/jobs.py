@@ -77,6 +77,24 @@ def student_rides_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.student_rides_by_weekday(rides, riders)
 
 
+def student_rides_daypart_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student rides per sex (rows) and daypart (columns), empty cells null."""
+    rides, riders = _t(spark, data_dir, "rides", "riders")
+    return ex.student_rides_matrix(rides, riders, "daypart")
+
+
+def student_rides_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student rides per sex (rows) and month 1-12 (columns), empty cells null."""
+    rides, riders = _t(spark, data_dir, "rides", "riders")
+    return ex.student_rides_matrix(rides, riders, "month")
+
+
+def student_rides_weekday_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student rides per sex (rows) and weekday 1-7, Sunday first (columns), empty cells null."""
+    rides, riders = _t(spark, data_dir, "rides", "riders")
+    return ex.student_rides_matrix(rides, riders, "dayofweek")
+
+
 def missing_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     (rides,) = _t(spark, data_dir, "rides")
     return ex.missing_distance_audit(rides)

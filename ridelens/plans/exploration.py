@@ -117,14 +117,23 @@ def student_rides_by_weekday(rides: DataFrame, riders: DataFrame) -> DataFrame:
     return _student_rides(rides, riders, F.dayofweek("date_time")).withColumnRenamed("part", "dayofweek")
 
 
+DAYPARTS = ("morning", "afternoon", "evening", "midnight")
+
+
 def student_rides_matrix(rides: DataFrame, riders: DataFrame, by: str = "daypart") -> DataFrame:
-    """Student rides as a matrix: one row per sex, one column per ``by`` value."""
-    long = {
-        "daypart": student_rides_by_daypart,
-        "month": student_rides_by_month,
-        "dayofweek": student_rides_by_weekday,
-    }[by](rides, riders)
-    return long.groupBy("sex").pivot(by).agg(F.sum("rides"))
+    """Student rides as a matrix: one row per sex, one column per ``by`` value, empty cells null.
+
+    The columns are fixed (the four dayparts in day order, months 1-12 or
+    weekdays 1-7), so the schema does not depend on the data and the pivot
+    needs no discovery pass.
+    """
+    long, values = {
+        "daypart": (student_rides_by_daypart, list(DAYPARTS)),
+        "month": (student_rides_by_month, list(range(1, 13))),
+        "dayofweek": (student_rides_by_weekday, list(range(1, 8))),
+    }[by]
+    matrix = long(rides, riders).groupBy("sex").pivot(by, values).agg(F.sum("rides"))
+    return matrix.select("sex", *[F.col(f"`{v}`").alias(str(v)) for v in values])
 
 
 DAYPART_SQL = """CASE WHEN hour(date_time) BETWEEN 6 AND 12 THEN 'morning'
@@ -149,6 +158,27 @@ STUDENT_RIDES_BY_WEEKDAY_SQL = _STUDENT_RIDES_SQL.format(
     part="CAST(dayofweek(date_time) + 1 AS INT)", name="dayofweek"
 )
 
+def _student_matrix_sql(part: str, values: list) -> str:
+    cells = ",\n       ".join(
+        f"CAST(sum(CASE WHEN part = {v!r} THEN 1 END) AS BIGINT) AS \"{v}\"" for v in values
+    )
+    return (
+        "WITH"
+        + CURRENT_RIDES_SQL
+        + f"""
+SELECT s.sex,
+       {cells}
+FROM (SELECT rider_id, {part} AS part FROM current_rides) r JOIN riders s ON s.id = r.rider_id
+WHERE s.student AND s.sex IS NOT NULL
+GROUP BY s.sex
+"""
+    )
+
+
+STUDENT_RIDES_DAYPART_MATRIX_SQL = _student_matrix_sql(DAYPART_SQL, list(DAYPARTS))
+STUDENT_RIDES_MONTH_MATRIX_SQL = _student_matrix_sql("CAST(month(date_time) AS INT)", list(range(1, 13)))
+STUDENT_RIDES_WEEKDAY_MATRIX_SQL = _student_matrix_sql("CAST(dayofweek(date_time) + 1 AS INT)", list(range(1, 8)))
+
 # --------------------------------------------------------------------------
 # Missing distances
 

@@ -19,6 +19,9 @@ CASES = [
     (jobs.student_rides_by_daypart, ex.STUDENT_RIDES_BY_DAYPART_SQL),
     (jobs.student_rides_by_month, ex.STUDENT_RIDES_BY_MONTH_SQL),
     (jobs.student_rides_by_weekday, ex.STUDENT_RIDES_BY_WEEKDAY_SQL),
+    (jobs.student_rides_daypart_matrix, ex.STUDENT_RIDES_DAYPART_MATRIX_SQL),
+    (jobs.student_rides_month_matrix, ex.STUDENT_RIDES_MONTH_MATRIX_SQL),
+    (jobs.student_rides_weekday_matrix, ex.STUDENT_RIDES_WEEKDAY_MATRIX_SQL),
     (jobs.missing_distance_audit, ex.MISSING_DISTANCE_AUDIT_SQL),
     (jobs.rides_missing_distance, ex.RIDES_MISSING_DISTANCE_SQL),
     (jobs.review_coverage, ex.REVIEW_COVERAGE_SQL),
@@ -73,3 +76,19 @@ def test_rating_matrix_equals_long_form(spark, request, folder):
                 cells[(row.star_rating, m)] = row[m]
     long = {(r.star_rating, r.vehicle_make): r.rides for r in jobs.rating_by_make(spark, data_dir).collect()}
     assert cells == long
+
+
+@pytest.mark.parametrize(
+    "matrix,long,by",
+    [
+        (jobs.student_rides_daypart_matrix, jobs.student_rides_by_daypart, "daypart"),
+        (jobs.student_rides_month_matrix, jobs.student_rides_by_month, "month"),
+        (jobs.student_rides_weekday_matrix, jobs.student_rides_by_weekday, "dayofweek"),
+    ],
+)
+def test_student_matrices_equal_long_forms(spark, odd, matrix, long, by):
+    m = matrix(spark, odd)
+    values = m.columns[1:]
+    cells = {(r.sex, v): r[v] for r in m.collect() for v in values if r[v] is not None}
+    want = {(r.sex, str(r[by])): r.rides for r in long(spark, odd).collect()}
+    assert cells == want
