@@ -380,6 +380,10 @@ def lasso_kfold_tuning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return md.lasso_kfold_tuning(spark, _sources(spark, data_dir), as_of)
 
 
+def lasso_pre_ride_kfold_tuning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.lasso_pre_ride_kfold_tuning(spark, _sources(spark, data_dir), as_of)
+
+
 def lasso_model_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Intercept, coefficients and training R² and RMSE of the 3-fold-tuned lasso, labelled train."""
     return md.rating_regression(spark, _sources(spark, data_dir), as_of, with_holdout=False).summary

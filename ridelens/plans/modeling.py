@@ -218,9 +218,14 @@ def lasso_holdout_tuning(spark: SparkSession, src: Sources, as_of) -> DataFrame:
     return M.tune_lasso_holdout(spark, regression_table(src, as_of), seed=TUNING_SEED).curve
 
 
-def lasso_kfold_tuning(spark: SparkSession, src: Sources, as_of) -> DataFrame:
-    """Mean 3-fold RMSE per penalty over all rated rows."""
-    return M.tune_lasso_kfold(spark, regression_table(src, as_of), seed=TUNING_SEED).curve
+def lasso_kfold_tuning(spark: SparkSession, src: Sources, as_of, numeric=None) -> DataFrame:
+    """Mean 3-fold RMSE per penalty over all rated rows (``numeric`` picks the numeric features)."""
+    return M.tune_lasso_kfold(spark, regression_table(src, as_of, numeric), seed=TUNING_SEED).curve
+
+
+def lasso_pre_ride_kfold_tuning(spark: SparkSession, src: Sources, as_of) -> DataFrame:
+    """The 3-fold tuning curve of the lasso without the review flag (facts known before the ride ends)."""
+    return lasso_kfold_tuning(spark, src, as_of, numeric=PRE_RIDE_NUMERIC_FEATURES)
 
 
 @dataclass

@@ -65,7 +65,12 @@ def test_single_feature_lasso_closed_form(spark, table):
 
 
 def test_tuning_curves_have_one_choice(spark, src):
-    for curve in (md.lasso_holdout_tuning(spark, src, AS_OF), md.lasso_kfold_tuning(spark, src, AS_OF)):
+    curves = (
+        md.lasso_holdout_tuning(spark, src, AS_OF),
+        md.lasso_kfold_tuning(spark, src, AS_OF),
+        md.lasso_pre_ride_kfold_tuning(spark, src, AS_OF),
+    )
+    for curve in curves:
         rows = curve.collect()
         assert [r.reg_param for r in rows] == list(M.REG_PARAMS)
         assert sum(r.chosen for r in rows) == 1
