@@ -91,3 +91,19 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
         plain = attach(facts, dim, "k", "key", ["name"], how)
         salted = attach_salted(facts, dim, "k", "key", ["name"], hot, how, salts=8)
         assert sorted(salted.collect()) == sorted(plain.collect())
+
+
+@pytest.mark.parametrize("share", [0.01, 0.05, 0.2])
+def test_hot_keys_never_exceed_their_bound(spark, share):
+    import random
+
+    from ridelens.operators.relational import hot_keys
+
+    rnd = random.Random(11)
+    # Made-up skewed keys: a few heavy keys and a long tail.
+    keys = [rnd.choice([1, 2, 3]) if rnd.random() < 0.4 else rnd.randrange(4, 2000) for _ in range(5000)]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    got = {r.k for r in hot_keys(df, "k", share).collect()}
+    assert len(got) <= int(1 / share)
+    counts = {k: keys.count(k) for k in set(keys)}
+    assert got == {k for k, n in counts.items() if n >= share * len(keys)}
