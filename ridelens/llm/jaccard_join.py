@@ -7,8 +7,8 @@ their sets' Jaccard similarity reaches the threshold. Work is skipped on two lev
   linked set must share). Entries of a list form blocks of equal set size and position;
   one comparison of sizes and positions admits or skips a whole block.
 * Answers. Equal sets are one class. In every list the sets are first compared with
-  the list's leader. A set found similar takes over the leader's answers, so only
-  sets that ended in different components are compared with each other afterwards.
+  a leader, a few times with another one. A set found similar takes over the leader's
+  answers, so only sets that are still in different components are compared afterwards.
 
 No step lists the pairs inside a group of copies, and no link between different
 components is missed.
@@ -21,7 +21,7 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.graphs import components, saved
@@ -33,6 +33,15 @@ if TYPE_CHECKING:
 #: Counters of the shingle frequency table: its size is fixed, whatever the input.
 COUNTERS = 1 << 21
 SLICES = 64
+#: Bits of the table of wanted sets.
+NODE_BITS = 1 << 23
+#: Times that sets are compared with a leader of each list before all others are.
+LEADERS = 2
+
+
+def _name(shingles: np.ndarray) -> int:
+    """A number that stands for the whole set."""
+    return int(mix(shingles).sum(dtype=np.uint64).astype(np.int64))
 
 
 def _shingles(block, words: int) -> Iterator[np.ndarray]:
@@ -90,7 +99,7 @@ def _prefixes(documents: DataFrame, weights: Broadcast, words: int, percent: int
                 nodes, sizes, prefixes = [], [], []
                 for own in _shingles(block, words):
                     n = len(own)
-                    nodes.append(int(mix(own).sum(dtype=np.uint64).astype(np.int64)))
+                    nodes.append(_name(own))
                     sizes.append(n)
                     keys = (heavy[(own >> np.uint64(43)).astype(np.int64)].astype(np.uint64) << np.uint64(55)) | (own >> np.uint64(9))
                     prefixes.append(np.sort(keys)[: n + percent * n // -100 + 1 if n else 0].astype(np.int64))
@@ -106,27 +115,60 @@ def _prefixes(documents: DataFrame, weights: Broadcast, words: int, percent: int
     return documents.mapInArrow(build, f"id {documents.schema['id'].dataType.simpleString()}, node long, size long, prefix array<long>")
 
 
-def _sets(documents: DataFrame, words: int) -> DataFrame:
-    """node and whole shingle set of every document."""
+def _sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """node and whole shingle set of the documents whose sets are among ``nodes``.
+
+    A table of bits (1 MB, whatever the input) tells tasks which sets are not wanted, so
+    these aren't sent; the few others are dropped by the join.
+    """
+    bit = F.pmod("node", F.lit(NODE_BITS))
+    parts = nodes.select(bit.alias("bit")).groupBy(F.expr("cast(bit div 32768 as int)").alias("part"))
+    bits = np.zeros((NODE_BITS // 32768, 4096), np.uint8)
+    for part, found in parts.agg(F.bitmap_construct_agg(F.col("bit") % 32768)).collect():
+        bits[part] = np.frombuffer(found, np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
             for _, _, block in text_blocks(batch, "text"):
-                own = list(_shingles(block, words))
-                nodes = [int(mix(x).sum(dtype=np.uint64).astype(np.int64)) for x in own]
-                yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "items": pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))})
+                some = {}
+                for own in _shingles(block, words):
+                    node = _name(own)
+                    at = node % NODE_BITS
+                    if shared.value[at >> 3] >> (at & 7) & 1 and node not in sent:
+                        some[node] = own.view(np.int64)
+                sent.update(some)
+                yield pa.record_batch({"node": pa.array(some, pa.int64()), "items": pa.array(some.values(), pa.list_(pa.int64()))})
+
+    return documents.select("text").mapInArrow(build, "node long, items array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
-    return documents.select("text").mapInArrow(build, "node long, items array<long>")
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Sets that link differ in few shingles, so each common one has about the same place in both."""
+    at, size = (lambda side: F.col(f"{side}.position")), (lambda side: F.col(f"{side}.size"))
+    apart = F.abs(at(a) - at(b)) + F.abs((size(a) - at(a)) - (size(b) - at(b)))
+    return apart * (100 + percent) <= (100 - percent) * (size(a) + size(b))
 
-def _may_link(a: str, b: str, percent: int):
-    """Sizes and positions of a shared shingle leave room for enough common ones."""
-    room = F.least(F.col(f"{a}.size") - F.col(f"{a}.position"), F.col(f"{b}.size") - F.col(f"{b}.position"))
-    return room * (100 + percent) >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
+def _pairs(met: DataFrame, a: str, b: str, percent: int, part: float = 1.0) -> DataFrame:
+    """Pairs (a, b) that met in enough lists, from a row for each list that both are in.
+
+    Common shingles are either in both prefixes, and so met, or in the rest of one set.
+    ``part`` lowers the bound for lists that don't show all pairs.
+    """
+    first = F.col(f"{a}.node") < F.col(f"{b}.node")
+    sides = [F.when(first, F.struct(f"{x}.node", f"{x}.size")).otherwise(F.struct(f"{y}.node", f"{y}.size")) for x, y in ((a, b), (b, a))]
+    counted = met.select(sides[0].alias("x"), sides[1].alias("y")).groupBy("x", "y").count()
+    rest = F.ceil(F.greatest("x.size", "y.size") * percent / 100) - 1
+    needed = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent)) - rest
+    return counted.where(F.col("count") >= F.greatest(F.lit(1), needed * part)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def _linked(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets reach the threshold."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = saved(_sets(documents, nodes, words))
     left = sets.select(F.col("node").alias("a"), F.col("items").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("items").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
@@ -138,6 +180,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _labels(entries: DataFrame, found: DataFrame) -> DataFrame:
+    """The component of every indexed set; a set without links is its own."""
+    return entries.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
 def jaccard_components(
     documents: DataFrame, *, words: int = 3, percent: int = 90, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -159,39 +206,31 @@ def jaccard_components(
 
     # One document stands for all that have the same set.
     classes = members.where("size > 0").groupBy("node", "size").agg(F.min(F.struct("id", "prefix")).alias("first"))
-    entries = classes.select("node", "size", F.col("first.id").alias("id"), F.posexplode("first.prefix").alias("position", "token"))
+    entries = classes.select("node", "size", F.posexplode("first.prefix").alias("position", "token"))
     in_list = Window.partitionBy("token")
-    entries = (
-        entries.withColumn("count", F.count("*").over(in_list))
-        .withColumn("leader", F.min(F.struct("node", "size", "position")).over(in_list))
-        .where("count > 1")
-    )
-    entries = saved(entries.drop("count"))
-    wanted = entries.select("id").distinct().withColumnRenamed("id", "wanted")
-    texts = documents.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = saved(_sets(texts, words).join(entries.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
-
-    own = entries.withColumn("own", F.struct("size", "position"))
-    first = own.where("node <> leader.node").where(_may_link("own", "leader", percent))
-    first = saved(first.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
-    links = saved(_linked(first, sets, percent))
-    found = components(links)
+    entries = saved(entries.withColumn("count", F.count("*").over(in_list)).where("count > 1").drop("count"))
+
+    found = entries.select("node", F.col("node").alias("label")).distinct()
+    for turn in range(LEADERS):
+        draw = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "size", "position", "label")
+        led = entries.join(found, "node").withColumn("own", F.struct("node", "size", "position")).withColumn("leader", F.min(draw).over(in_list))
+        met = led.where("label <> leader.label").where(_may_link("own", "leader", percent))
+        pairs = saved(_pairs(met, "own", "leader", percent, part=0.5))
+        links = _linked(pairs, documents, words, percent).unionAll(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
+        found = saved(_labels(entries, components(links)))
 
     # Sets of one component have their answers. What is left are lists with several components.
-    labelled = entries.join(found, "node", "left").select("token", "node", "size", "position", F.coalesce("label", "node").alias("label"))
+    labelled = entries.join(found, "node")
     per_label = labelled.groupBy("token", "label").count()
     main = per_label.groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"))
     mixed = saved(labelled.join(main.where("labels > 1").drop("labels"), "token"))
     blocks = mixed.select("token", "size", "position").distinct()
     strays = mixed.where("label <> main").alias("s")
     admitted = strays.join(blocks.alias("b"), F.col("s.token") == F.col("b.token")).where(_may_link("s", "b", percent))
-    admitted = admitted.select("b.*", F.col("s.node").alias("a"), F.col("s.label").alias("of"))
-    second = (
-        admitted.join(mixed, ["token", "size", "position"]).where("label <> of and (label = main or a < node)")
-        .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    )
-    second = saved(second.join(first, ["a", "b"], "left_anti"))
-    links = links.unionAll(_linked(second, sets, percent))
+    admitted = admitted.select("b.*", F.struct("s.node", "s.size").alias("stray"), F.col("s.label").alias("of"))
+    met = admitted.join(mixed, ["token", "size", "position"]).where("label <> of and (label = main or stray.node < node)")
+    pairs = saved(_pairs(met.withColumn("own", F.struct("node", "size")), "own", "stray", percent))
+    links = _linked(pairs, documents, words, percent).unionAll(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
 
     found = components(links)
     labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
