@@ -17,7 +17,7 @@ from ridelens.llm.byte_bpe import decode_ids, encode_texts
 from ridelens.llm.jaccard_join import jaccard_components
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality_rules import RuleModel, fit_rules, labelled_examples, quality_scores
-from ridelens.llm.sharding import shard_records
+from ridelens.llm.sharding import read_shards, shard_records
 from ridelens.llm.substring_dedup import remove_earlier_passages
 from ridelens.llm.suffix_dedup import remove_repeated_strings
 from ridelens.llm.token_files import read_token_files, write_token_files
@@ -91,11 +91,11 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of each document in 24 shuffled shards, which stay put when one is added."""
-    records = shard_records(documents(spark, data_dir), output_root(spark, "shards"), shards=24)
-    return records.select(
-        "record.doc_id", "size", F.crc32(F.coalesce("record.text", F.lit(""))).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot", "grown_shard",
-    )
+    folder = output_root(spark, "shards")
+    schema = shard_records(documents(spark, data_dir), folder, shards=24)
+    checksum = F.crc32(F.coalesce("record.text", F.lit(""))).alias("text_crc32")
+    found = read_shards(spark, folder, schema, F.col("record.doc_id"), F.col("size"), checksum, F.col("grown_shard"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ itself, so all others stay where they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET_BYTES = 16 << 20
 
@@ -26,16 +27,18 @@ def shard_of(key: Column, shards: int) -> Column:
 def shard_records(
     documents: DataFrame, folder: str, *, shards: int = 24, seed: int = 17, bucket_bytes: int = BUCKET_BYTES,
     id_column: str = "doc_id", text_column: str = "text",
-) -> DataFrame:
-    """Write all records to ``folder`` in shuffled shards and return them as written.
+) -> StructType:
+    """Write all records to ``folder`` in shuffled shards; ``read_shards`` returns them.
 
-    Columns: ``record`` (a struct of the input's columns, so no name can clash), ``size``
-    (UTF-8 bytes of the text, 0 for null, plus 8), ``shard``, ``slot`` (place in the shard,
-    gapless from 0) and ``grown_shard`` (the shard if there were one more).
+    Returns the schema of the files, which an empty folder doesn't tell.
+
+    The files hold ``record`` (a struct of the input's columns, so no name can clash), ``size``
+    (UTF-8 bytes of the text, 0 for null, plus 8) and ``grown_shard`` (the shard if there were
+    one more), in a folder for each shard.
 
     Rows that repeat an id share its shard. Buckets are filled by row, not by content, so
     copies of one text spread out. A record larger than a bucket is one of its own weight.
-    An empty table writes and returns no row.
+    An empty table writes no row.
     """
     key = F.col(f"record.{id_column}")
     size = F.coalesce(F.octet_length(f"record.{text_column}"), F.lit(0)).cast("long") + 8
@@ -50,13 +53,18 @@ def shard_records(
     scattered = scattered.repartition("shard", "bucket")
     whole = scattered.groupBy("shard", "bucket").agg(F.collect_list(F.struct("record", "size", "grown_shard")).alias("rows"))
     shuffled = whole.select("shard", "bucket", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("place", "row"))
-    shuffled.select("shard", "bucket", "place", "row.*").write.partitionBy("shard").parquet(folder)
+    shuffled = shuffled.select("bucket", "place", "row.*", "shard")
+    shuffled.write.partitionBy("shard").parquet(folder)
+    return shuffled.schema
+
 
-    written = documents.sparkSession.read.schema(
-        shuffled.select("bucket", "place", "row.*", "shard").schema
-    ).parquet(folder)
+def read_shards(spark: SparkSession, folder: str, schema: StructType, *columns: Column) -> DataFrame:
+    """The given columns of all written records, with ``shard`` and ``slot`` (place there, gapless from 0).
+
+    Only these columns are moved to find the slots, so name what is needed of ``record``.
+    """
+    written = spark.read.schema(schema).parquet(folder)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     first = written.groupBy("shard", "bucket").count().withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    return written.join(first, ["shard", "bucket"]).select(
-        "record", "size", "shard", (F.col("first") + F.col("place")).alias("slot"), "grown_shard"
-    )
+    values = written.select("shard", "bucket", "place", F.struct(*columns).alias("values")).join(first, ["shard", "bucket"])
+    return values.select("values.*", "shard", (F.col("first") + F.col("place")).alias("slot"))

@@ -6,14 +6,15 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ridelens.llm.sharding import shard_records
+from ridelens.llm.sharding import read_shards, shard_records
 from tests.llm.rows import ODD_TEXTS, copies, frame
 
 
 def test_shards_hold_every_row_once(spark, scratch):
     rows = [(i, t) for i, t in enumerate(ODD_TEXTS * 20)] + copies() + [(3, "again"), (None, "no id"), (None, None)]
     table = frame(spark, rows).withColumn("shard", F.lit("a clashing name")).withColumn("extra", F.create_map(F.lit("a"), F.lit(1)))
-    got = shard_records(table, f"{scratch}/shards", shards=5, bucket_bytes=9000).collect()
+    schema = shard_records(table, f"{scratch}/shards", shards=5, bucket_bytes=9000)
+    got = read_shards(spark, f"{scratch}/shards", schema, F.col("record"), F.col("size"), F.col("grown_shard")).collect()
     assert Counter((r.record.doc_id, r.record.text) for r in got) == Counter(rows)
     assert all(r.size == 8 + len((r.record.text or "").encode()) and r.record.shard == "a clashing name" for r in got)
     for shard in range(5):
@@ -26,4 +27,5 @@ def test_shards_hold_every_row_once(spark, scratch):
 
 
 def test_empty_table(spark, scratch):
-    assert shard_records(frame(spark, []), f"{scratch}/none").count() == 0
+    schema = shard_records(frame(spark, []), f"{scratch}/none")
+    assert read_shards(spark, f"{scratch}/none", schema, F.col("record")).count() == 0
