@@ -6,7 +6,7 @@ document ids and document boundaries. Elias-Fano coding splits each number: the
 are packed as they are, the high bits are counts in unary. With u the largest and n the
 number of values it takes about 2 + log2(u / n) bits for each, and a value is found from a
 sampled position of the unary bits without decoding the others. All integers are
-little-endian.
+little-endian; ids take 2 bytes where the vocabulary allows.
 
 The manifest, a Parquet table beside the files, names the files that count. A task that is
 run again writes a file of another name, so a lost executor never damages a result.
@@ -25,6 +25,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ridelens.llm.pieces import library_encoder
 from ridelens.llm.text_blocks import text_blocks
@@ -125,7 +126,10 @@ def write_token_files(
     are ignored.
     """
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text())
+    text = Path(tokenizer_path).read_text()
+    largest = max(Tokenizer.from_str(text).get_vocab_size() - 1, end_id)
+    width = 2 if largest < 1 << 16 else 4
+    definition = spark.sparkContext.broadcast(text)
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +144,7 @@ def write_token_files(
                     system.create_dir(name.rpartition("/")[0], recursive=True)
                     out = system.open_output_stream(name)
                 ids, first = encoder(block)
-                out.write(np.insert(ids, first[1:], end_id).astype("<u4").tobytes())
+                out.write(np.insert(ids, first[1:], end_id).astype(f"<u{width}").tobytes())
                 lengths.append(np.diff(first) + 1)
                 names.extend(batch.column(0).slice(begin, end - begin).to_pylist())
         if out is None:
@@ -148,7 +152,7 @@ def write_token_files(
         bounds = np.append(0, np.cumsum(np.concatenate(lengths)))
         known = [x for x in names if x is not None]
         least = known[0] if known else 0
-        index = struct.pack("<3q", 4, len(names) - len(known), least)
+        index = struct.pack("<3q", width, len(names) - len(known), least)
         index += EliasFano.encode(np.array(known, np.int64) - least).to_bytes() + EliasFano.encode(bounds).to_bytes()
         out.write(index + struct.pack("<q", len(index)))
         out.close()
