@@ -32,8 +32,8 @@ def is_cancelled(cancelled: Column | str = "cancelled") -> Column:
 
 
 def normalized_make(make: Column | str = "vehicle_make") -> Column:
-    """Vehicle make with surrounding spaces removed, in lower case."""
-    return F.lower(F.trim(_col(make)))
+    """Vehicle make with surrounding white space removed, in lower case."""
+    return F.lower(F.regexp_replace(_col(make), r"^\s+|\s+$", ""))
 
 
 def presence_flag(value: Column | str) -> Column:

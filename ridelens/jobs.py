@@ -416,8 +416,10 @@ def forest_fit(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -
     return md.forest_fit(spark, _sources(spark, data_dir), as_of)
 
 
-def forest_kfold_tuning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return md.forest_kfold_tuning(spark, _sources(spark, data_dir), as_of)
+def forest_kfold_tuning(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, grid: list[dict] | None = None
+) -> DataFrame:
+    return md.forest_kfold_tuning(spark, _sources(spark, data_dir), as_of, grid)
 
 
 def predict_high_rating(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -192,8 +192,9 @@ def tune_forest(
 ) -> Tuned:
     """Cross-validate forests by mean AUC over keyed folds; refit the best on all of ``df``.
 
-    By default there is one candidate (100 trees of depth 5). A grid may vary
-    only this forest's own parameters (e.g. ``numTrees``, ``maxDepth``).
+    By default there is one candidate (100 trees of depth 5). A grid is a list of
+    candidates, each with values by parameter name, such as
+    ``[{"maxDepth": 3}, {"maxDepth": 5}]``; other models' parameters are refused.
     Every (candidate, fold) fit is an independent distributed job; up to
     ``parallelism`` of them are submitted at once so short stages of one fit
     overlap with another's. With a single candidate the final refit does not
@@ -202,7 +203,8 @@ def tune_forest(
     from concurrent.futures import ThreadPoolExecutor
 
     est = est or forest()
-    maps = grid if grid is not None else [{est.numTrees: 100, est.maxDepth: 5}]
+    grid = grid if grid is not None else [{"numTrees": 100, "maxDepth": 5}]
+    maps = [{est.getParam(k) if isinstance(k, str) else k: v for k, v in point.items()} for point in grid]
     check_forest_grid(est, maps)
     data = keyed_folds(df, folds, seed)
     evaluator = auc_evaluator(hard_labels)

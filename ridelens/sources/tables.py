@@ -81,19 +81,24 @@ def load_ride_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+#: Stands for null in CSV files, so that an empty text stays one.
+CSV_NULL = "\\N"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as a CSV folder with a header row.
 
     Values keep their white space (Spark trims CSV values by default on write),
-    nulls are written as empty fields and empty strings as quoted empties, so
-    a read with ``read_csv`` gives back the same values.
+    quotes inside values are doubled, nulls are written as ``\\N`` and empty strings
+    as quoted empties, so a read with ``read_csv`` gives back the same values.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("escapeQuotes", True)
+        .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .option("quoteAll", False)
         .option("multiLine", True)
         .csv(path)
@@ -108,6 +113,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
     )
     if schema is None:
         reader = reader.option("inferSchema", True)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ridelens import jobs
@@ -157,3 +158,13 @@ def test_predicted_scores_are_consistent(spark, src):
     assert scored.probability_1.between(0, 1).all()
     assert ((scored.probability_1 > 0.5) == (scored.prediction == 1.0)).all()
     assert set(scored.high_rating.unique()) <= {0.0, 1.0}
+
+
+def test_forest_grid_of_plain_values_picks_the_better(spark):
+    """The label depends on two features at once, which a tree of depth 0 cannot tell."""
+    rows = [(i, float((i % 2) ^ (i // 2 % 2)), Vectors.dense([i % 2, i // 2 % 2])) for i in range(240)]
+    df = spark.createDataFrame(rows, ["id", "label", "features"])
+    tuned = M.tune_forest(spark, df, [{"numTrees": 5, "maxDepth": 0}, {"numTrees": 5, "maxDepth": 3}])
+    got = [(r.num_trees, r.max_depth, r.chosen) for r in tuned.curve.orderBy("max_depth").collect()]
+    assert got == [(5, 0, False), (5, 3, True)]
+    assert tuned.model.getMaxDepth() == 3
