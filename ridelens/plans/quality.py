@@ -2,26 +2,24 @@
 
 The clean rides table holds one row per ride id: its current version
 (latest ``ingested_at``), unless that version breaks a rule, in which case
-the row goes to a quarantine table with the rules it breaks. Rebuilding is
-an upsert by id: the previous clean and quarantined rows are merged with the
-new rows, the latest version per id wins, and the result is re-validated, so
-loading in batches gives the same table as loading everything at once.
-
-The store is partitioned by ride day and each load rewrites only the days
-its rows touch; a load that dies half-way is repaired by rerunning it, since
-merging is idempotent.
+the row is quarantined with the rules it breaks.
+
+The store behind it only grows by whole loads: each load appends the versions
+it brings as a new snapshot, which counts once its marker is written. Readers
+take the latest version of each id over all snapshots. A load that dies
+half-way leaves the stored rows as they were, and loading rows again changes
+nothing. ``compact_clean_rides`` gathers the current versions in one snapshot.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides
+from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides, latest_per_key
 from ridelens.operators.relational import attach_salted, driver_home_income, hot_keys
 from ridelens.sources import snapshots as snap
 from ridelens.sources.schemas import RIDES
@@ -153,69 +151,53 @@ WHERE cancelled IS NOT NULL
 )
 
 
-# The clean rides store: every ride's current version with the rules it
-# breaks (none for clean rides), partitioned by the ride's local start day.
-STORE = T.StructType(QUARANTINE.fields + [T.StructField("day", T.DateType())])
-
-
-def merge_clean_rides(
-    spark: SparkSession,
-    new_rows: DataFrame,
-    drivers: DataFrame,
-    riders: DataFrame,
-    store: str,
-    staging: str | None = None,
-) -> None:
-    """Upsert rides rows into the clean rides store by id, rewriting only the days they touch.
-
-    The store holds one row per ride id (its current version) with
-    ``broken_rules``, partitioned by ``day``, the local date of the ride's
-    start. A ride's start time is the same in all its versions (corrections
-    change the rating), so all versions of a ride share a partition: new and
-    late rides touch recent days, a correction touches its ride's day. The
-    touched days reach the store scan as a scalar-subquery partition filter,
-    so only those folders are read; their rows are merged with the new rows
-    (latest ``ingested_at`` wins, copies collapse), re-validated against the
-    current drivers and riders, and written back with dynamic partition
-    overwrite through ``staging``, a new folder this call creates and then
-    removes. Merging is idempotent: rerunning with rows already loaded, or
-    replaying a streaming micro-batch, changes nothing.
+#: Rows of the clean rides store: versions with the rules they break, and the load that brought them.
+STORE = T.StructType(QUARANTINE.fields + [T.StructField("snapshot", T.LongType())])
+#: Marks a snapshot that holds all current versions, so that readers skip older ones.
+WHOLE = "_WHOLE"
+
+
+def merge_clean_rides(spark: SparkSession, new_rows: DataFrame, drivers: DataFrame, riders: DataFrame, store: str) -> None:
+    """Upsert rides rows into the clean rides store by id.
+
+    Writes the latest version of each ride among ``new_rows`` and nothing else, so a load
+    costs what it brings. A correction may change any column, the ride's start included.
+    Rules are checked against the given drivers and riders; loading a version again checks
+    it anew. One load at a time may write to a store; reads may run meanwhile.
     """
-    new = new_rows.select(*RIDE_COLUMNS).withColumn("day", F.to_date("date_time"))
-    merged_input = new
-    first_load = not snap.exists(spark, f"{store}/{snap.MARKER}")
-    if not first_load:
-        touched = new.select(F.collect_set("day").alias("days")).scalar()
-        existing = spark.read.schema(STORE).parquet(store)
-        old = existing.where(F.array_contains(touched, F.col("day"))).select(*RIDE_COLUMNS, "day")
-        merged_input = new.unionByName(old)
-    staging = staging or f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    checked = quarantine_rules(current_rides(merged_input), drivers, riders, hot_source=new)
-    # Rebalance by day: adaptive execution gives each day a few well-sized
-    # files (splitting busy days, merging quiet ones) instead of one small
-    # file per task and day.
-    out = checked.select(*RIDE_COLUMNS, "broken_rules", "day").hint("rebalance", "day")
-    if first_load:
-        # Nothing is read from the store, so write it in place.
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store)
-    else:
-        out.write.mode("overwrite").partitionBy("day").parquet(staging)
-        (
-            spark.read.schema(STORE).parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(store)
-        )
-        snap.remove_tree(spark, staging)
-    snap.touch(spark, f"{store}/{snap.MARKER}")
+    checked = quarantine_rules(current_rides(new_rows.select(*RIDE_COLUMNS)), drivers, riders, hot_source=new_rows)
+    number = snap.next_number(spark, store)
+    checked.select(*RIDE_COLUMNS, "broken_rules").write.parquet(snap.snapshot_path(store, number))
+    snap.commit(spark, store, number)
+
+
+def compact_clean_rides(spark: SparkSession, store: str) -> None:
+    """Write all current versions as one snapshot; later reads start there.
+
+    Older snapshots stay for readers that still use them. Their owner may delete them.
+    """
+    current = read_store(spark, store)
+    number = snap.next_number(spark, store)
+    path = snap.snapshot_path(store, number)
+    current.write.parquet(path)
+    snap.touch(spark, f"{path}/{WHOLE}")
+    snap.commit(spark, store, number)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """Every current version in the clean rides store, with its ``broken_rules``."""
-    if not snap.exists(spark, f"{store}/{snap.MARKER}"):
+    paths = []
+    for _, path, committed in reversed(snap.list_snapshots(spark, store)):
+        if committed:
+            paths.append(path)
+            if snap.exists(spark, f"{path}/{WHOLE}"):
+                break
+    if not paths:
         raise FileNotFoundError(f"no clean rides store at {store}")
-    return spark.read.schema(STORE).parquet(store).drop("day")
+    versions = spark.read.schema(STORE).option("basePath", store).parquet(*paths)
+    # Of equal versions the one loaded last counts: its rules were checked last.
+    ordered = versions.withColumn("__order", F.struct("ingested_at", "snapshot"))
+    return latest_per_key(ordered, "id", "__order").select(*RIDE_COLUMNS, "broken_rules")
 
 
 def read_clean_rides(spark: SparkSession, store: str) -> DataFrame:

@@ -8,9 +8,10 @@ ride's current version before the batch and after it.
 ``version_history`` is a built-in streaming aggregation keyed by ride id
 (state kept in Spark's checkpointed state store, all in the JVM). Its state
 per ride is the small set of distinct (version, arrival, columns) tuples
-seen so far, where the arrival is ``current_timestamp()``: Spark fixes it per
-micro-batch and records it, so a replayed batch sees the same value. In
-update mode each batch emits the history of the rides it touched.
+seen so far. The arrival is the number of the query's run, then
+``current_timestamp()``, which Spark fixes per micro-batch. The run number
+grows with each restart, so a restart on a machine whose clock is behind keeps
+the order. In update mode each batch emits the history of the rides it touched.
 ``history_deltas`` turns those histories into signed rows: the version
 current before the batch (newest among earlier arrivals) is retracted
 (sign -1) and the version current after it is inserted (sign +1), unless
@@ -23,15 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def version_history(stream: DataFrame, columns: list[str], key: str = "id", order: str = "ingested_at") -> DataFrame:
-    """Per key, the distinct versions seen so far with their arrival batch time.
+def version_history(stream: DataFrame, columns: list[str], run: int = 0, key: str = "id", order: str = "ingested_at") -> DataFrame:
+    """Per key, the distinct versions seen so far with their arrival: ``run`` and batch time.
 
+    ``run`` must be greater than in any earlier run that completed a batch.
     Write it with ``outputMode("update")``; the result feeds ``history_deltas``.
     """
     tagged = stream.select(
         F.col(key).alias("id"),
         F.unix_micros(F.col(order)).alias("version"),
-        F.current_timestamp().alias("arrived"),
+        F.struct(F.lit(run).cast("long").alias("run"), F.current_timestamp().alias("at")).alias("arrived"),
         *[F.col(c) for c in columns],
     )
     entry = F.struct("version", "arrived", *columns)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.functions.ratings import normalized_make
-from ridelens.plans.quality import merge_clean_rides
+from ridelens.plans.quality import compact_clean_rides, merge_clean_rides
 from ridelens.operators.relational import attach
 from ridelens.sources import snapshots as snap
 from ridelens.sources.schemas import RIDES
@@ -62,11 +62,18 @@ def start_clean_rides(
     store: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = 100,
 ) -> StreamingQuery:
-    """Upsert each micro-batch into the clean rides store by ride id (quarantine included)."""
+    """Upsert each micro-batch into the clean rides store by ride id (quarantine included).
+
+    A replayed micro-batch brings versions that are stored already and changes nothing.
+    After every ``compact_every`` batches the store is compacted.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_clean_rides(spark, batch, drivers, riders, store, f"{checkpoint.rstrip('/')}/_staging/batch={batch_id}")
+        merge_clean_rides(spark, batch, drivers, riders, store)
+        if (batch_id + 1) % compact_every == 0:
+            compact_clean_rides(spark, store)
 
     return _start(stream, sink, checkpoint, available_now)
 
@@ -134,13 +141,14 @@ def start_rating_by_make(
     columns = ["driver_id", "star_rating"]
     makes = drivers.select("id", normalized_make().alias("vehicle_make"))
     retention = SnapshotRetention(spark, table_root)
+    run = snap.next_number(spark, table_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         matched = attach(history_deltas(batch, columns), makes, "driver_id", "id", ["vehicle_make"])
         keys = ["star_rating", "vehicle_make"]
         fold_deltas(spark, matched, batch_id, table_root, keys, {"rides": F.col("sign")}, retention)
 
-    return _start(version_history(stream, columns), sink, checkpoint, available_now, "update")
+    return _start(version_history(stream, columns, run), sink, checkpoint, available_now, "update")
 
 
 def start_hourly_ride_counts(
@@ -154,13 +162,14 @@ def start_hourly_ride_counts(
     hours = stream.withColumn("hour_start", F.date_format(F.date_trunc("hour", "date_time"), "yyyy-MM-dd HH:mm:ss"))
     columns = ["hour_start", "cancelled"]
     retention = SnapshotRetention(spark, table_root)
+    run = snap.next_number(spark, table_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         cancelled = F.coalesce(F.col("cancelled") == 1, F.lit(False)).cast("int")
         measures = {"rides": F.col("sign"), "cancelled": F.col("sign") * cancelled}
         fold_deltas(spark, history_deltas(batch, columns), batch_id, table_root, ["hour_start"], measures, retention)
 
-    return _start(version_history(hours, columns), sink, checkpoint, available_now, "update")
+    return _start(version_history(hours, columns, run), sink, checkpoint, available_now, "update")
 
 
 def read_hourly_ride_counts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -188,12 +197,13 @@ def start_driver_scorecard(
     """Per-driver ride and rating totals, upserted by driver id from each micro-batch's changes."""
     columns = ["driver_id", "cancelled", "star_rating"]
     retention = SnapshotRetention(spark, table_root)
+    run = snap.next_number(spark, table_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         deltas = history_deltas(batch, columns)
         fold_deltas(spark, deltas, batch_id, table_root, ["driver_id"], scorecard_measures(), retention)
 
-    return _start(version_history(stream, columns), sink, checkpoint, available_now, "update")
+    return _start(version_history(stream, columns, run), sink, checkpoint, available_now, "update")
 
 
 def read_driver_scorecard(spark: SparkSession, table_root: str) -> DataFrame:

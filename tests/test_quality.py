@@ -50,6 +50,46 @@ def test_clean_rides_upsert_in_batches_equals_one_run(spark, odd, scratch):
     assert quarantined.join(batched, "id").count() == 0
 
 
+def _clean_ids(spark, root):
+    return sorted(map(tuple, qa.read_clean_rides(spark, root).select("id", "date_time", "star_rating").collect()))
+
+
+def test_clean_rides_survive_a_load_that_dies(spark, odd, scratch, monkeypatch):
+    tables = [read_table(spark, odd, name) for name in ("rides", "drivers", "riders")]
+    root = os.path.join(scratch, "clean")
+    qa.merge_clean_rides(spark, *tables, root)
+    before = _clean_ids(spark, root)
+
+    def die(*_):
+        raise RuntimeError("made-up crash before the load is published")
+
+    later = tables[0].withColumn("ingested_at", F.col("ingested_at") + F.expr("interval 1 year")).withColumn("star_rating", F.lit(2))
+    for write in (lambda: qa.merge_clean_rides(spark, later, *tables[1:], root), lambda: qa.compact_clean_rides(spark, root)):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(qa.snap, "commit", die)
+            write()
+        assert _clean_ids(spark, root) == before
+    qa.merge_clean_rides(spark, later, *tables[1:], root)
+    assert {rating for _, _, rating in _clean_ids(spark, root)} == {2}
+
+
+def test_correction_may_move_a_ride_to_another_day(spark, odd, scratch):
+    rides, drivers, riders = (read_table(spark, odd, name) for name in ("rides", "drivers", "riders"))
+    moved = rides.withColumn("ingested_at", F.col("ingested_at") + F.expr("interval 1 year")).withColumn(
+        "date_time", F.col("date_time") + F.expr("interval 3 days")
+    )
+    root = os.path.join(scratch, "clean")
+    qa.merge_clean_rides(spark, rides, drivers, riders, root)
+    qa.compact_clean_rides(spark, root)
+    qa.merge_clean_rides(spark, moved, drivers, riders, root)
+    # Late old versions change nothing, before and after compaction.
+    qa.merge_clean_rides(spark, rides, drivers, riders, root)
+    want = sorted(map(tuple, qa.clean_rides(moved, drivers, riders).clean.select("id", "date_time", "star_rating").collect()))
+    assert _clean_ids(spark, root) == want
+    qa.compact_clean_rides(spark, root)
+    assert _clean_ids(spark, root) == want
+
+
 def test_load_ride_tables_counts_stored_rows(spark, odd):
     got = {r.table_name: r.rows for r in jobs.load_ride_tables(spark, odd).collect()}
     for name, n in got.items():

@@ -71,6 +71,15 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     assert got == {5: 1}
 
 
+def test_correction_after_a_restart_with_an_earlier_clock(spark):
+    # A made-up history: the second run's clock is a day behind the first one's.
+    rows = "array(named_struct('version', 1L, 'arrived', named_struct('run', 0L, 'at', timestamp'2024-01-02'), 'star_rating', 5),"
+    rows += " named_struct('version', 2L, 'arrived', named_struct('run', 1L, 'at', timestamp'2024-01-01'), 'star_rating', 3))"
+    batch = spark.sql(f"SELECT 7L AS id, {rows} AS history")
+    got = rs.history_deltas(batch, ["star_rating"]).collect()
+    assert sorted((r.sign, r.star_rating) for r in got) == [(-1, 5), (1, 3)]
+
+
 def test_retention_keeps_the_newest_snapshots_it_made(spark, scratch):
     from ridelens.sources import snapshots as snap
     from ridelens.streaming.maintained import SnapshotRetention
