@@ -168,7 +168,7 @@ def _pairs(met: DataFrame, a: str, b: str, percent: int, part: float = 1.0) -> D
 def _linked(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets reach the threshold."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = saved(_sets(documents, nodes, words))
+    sets = _sets(documents, nodes, words)  # both joins read one shuffle of it
     left = sets.select(F.col("node").alias("a"), F.col("items").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("items").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
