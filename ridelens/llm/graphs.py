@@ -16,6 +16,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node hangs on one other node that itself hangs on none."""
+    ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs")), F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs")))
+    nodes = links.select(F.inline(ends)).groupBy("node").agg(F.sum("hangs").alias("above"), F.min("hangs").alias("least"))
+    return not nodes.where("above > 1 or above = 1 and least = 0").agg(F.count("*")).first()[0]
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of each node in ``links`` (long columns a, b): node, label.
 
@@ -24,17 +31,13 @@ def components(links: DataFrame) -> DataFrame:
     logarithm of the component's size; links never exceed their first count by much.
     """
     links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionAll(
-                links.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
-            )
-        before = state
+    while not _all_stars(links):
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("m"))
         near = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = saved(near.unionAll(least.select("a", F.col("m").alias("b"))).distinct())
+    return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionAll(
+        links.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    )
