@@ -165,7 +165,7 @@ def ride_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.ride_daypart(rides)
 
 
-def driver_ages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def driver_ages(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     (drivers,) = _t(spark, data_dir, "drivers")
     return ex.driver_ages(drivers, as_of)
 

@@ -31,6 +31,7 @@ from ridelens.operators.features import (
     PRE_RIDE_NUMERIC_FEATURES,
     encode,
     feature_rows,
+    key_fraction,
     key_fraction_sql,
     keyed_split,
     one_hot_slots,
@@ -122,9 +123,9 @@ FROM rows r JOIN ci USING (color) JOIN mi USING (make)
 
 def keyed_train_test_split(src: Sources, as_of, weights=(0.8, 0.2), seed: int = SPLIT_SEED) -> DataFrame:
     """Each rated feature row's side of the split, a fixed function of (seed, ride id)."""
-    enc = _encoded(src, as_of).where(valid_rating("star_rating").isNotNull())
-    train, test = keyed_split(enc.select("id"), weights[0], seed)
-    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    rows = feature_rows(src.rides, src.drivers, src.reviews, src.demographics, as_of)
+    side = F.when(key_fraction("id", seed) < weights[0], "train").otherwise("test")
+    return rows.where(valid_rating("star_rating").isNotNull()).select("id", side.alias("split"))
 
 
 KEYED_TRAIN_TEST_SPLIT_SQL = (

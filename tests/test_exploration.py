@@ -12,6 +12,12 @@ from ridelens.plans import exploration as ex
 from ridelens.plans import profiles as pr
 from tests.sql_check import assert_same
 
+
+def driver_ages(spark, data_dir):
+    """Ages on the fixed date that the SQL text names."""
+    return jobs.driver_ages(spark, data_dir, jobs.DEFAULT_AS_OF)
+
+
 CASES = [
     (jobs.inactive_drivers, ex.INACTIVE_DRIVERS_SQL),
     (jobs.inactive_driver_ids, ex.INACTIVE_DRIVER_IDS_SQL),
@@ -36,7 +42,7 @@ CASES = [
     (jobs.rides_per_driver, ex.RIDES_PER_DRIVER_SQL),
     (jobs.ride_calendar_parts, ex.RIDE_CALENDAR_PARTS_SQL),
     (jobs.ride_daypart, ex.RIDE_DAYPART_SQL),
-    (jobs.driver_ages, ex.DRIVER_AGES_SQL),
+    (driver_ages, ex.DRIVER_AGES_SQL),
     (jobs.rating_distribution, ex.RATING_DISTRIBUTION_SQL),
     (jobs.monthly_ride_volume, ex.MONTHLY_RIDE_VOLUME_SQL),
     (jobs.cancellation_by_daypart, ex.CANCELLATION_BY_DAYPART_SQL),
