@@ -3,8 +3,7 @@
 Joins never force a broadcast of a table that grows with the data; Spark's
 planner (with adaptive execution) broadcasts a side only when its measured
 size is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise uses a
-sort-merge join whose skewed partitions AQE splits. ``broadcast_fixed`` is
-for reference tables of a fixed, documented size only.
+sort-merge join whose skewed partitions AQE splits.
 """
 
 from __future__ import annotations
@@ -13,15 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_fixed(df: DataFrame) -> DataFrame:
-    """Broadcast hint for a table whose size is fixed by definition (not by the data).
-
-    Used for ``demographics`` (one row per block group of the service area)
-    and for top-k results such as a ten-term vocabulary.
-    """
-    return F.broadcast(df)
-
-
 def attach(
     fact: DataFrame,
     dim: DataFrame,
@@ -104,11 +94,9 @@ def reviewed_ride_ids(reviews: DataFrame) -> DataFrame:
 def driver_home_income(drivers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Drivers with ``driver_median_income``: the median income of their home block group.
 
-    Null when the block matches none or its income is unknown. The
-    demographics table is a fixed reference table (one row per block group of
-    the service area), so it is broadcast.
+    Null when the block matches none or its income is unknown.
     """
-    demo = broadcast_fixed(demographics.select("block_group", F.col("median_income").alias("driver_median_income")))
+    demo = demographics.select("block_group", F.col("median_income").alias("driver_median_income"))
     return drivers.join(demo, drivers["home_block"] == demo["block_group"], "left").drop("block_group")
 
 

@@ -371,8 +371,7 @@ def build_joined_all(
     the per-ride review table is aggregated by ride id, so that join adds no
     exchange of the rides. Drivers and riders holding at least 1% of rides
     (the fleet account) are salted over many tasks (``attach_salted``); the
-    planner picks the join (broadcast when measured small, else sort-merge). Demographics is a fixed reference table
-    and is broadcast into drivers.
+    planner picks the join (broadcast when measured small, else sort-merge).
     """
     cur = current_rides(rides).select(
         "id", "driver_id", "rider_id", "date_time", "service", "distance", "duration", "cancelled", "star_rating"

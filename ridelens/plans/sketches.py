@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct counts and quantiles from mergeable sketches.
 
-Both are single grouped aggregates whose partial states (a HyperLogLog++
-register array, a quantile summary) are built map-side and merged after the
+Both are single grouped aggregates whose partial states (a HyperLogLog
+sketch, a quantile summary) are built map-side and merged after the
 shuffle, so a group holding a third of all rows costs one bounded sketch per
 partition, never a list of its values.
 """
@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from ridelens.functions.ratings import is_completed
 from ridelens.operators.versions import current_rides
 
-# Relative standard deviation of the HyperLogLog++ estimate.
-DISTINCT_RSD = 0.01
+# Binary logarithm of a sketch's registers: 4096 give a standard error under 2 percent.
+DISTINCT_LOG_REGISTERS = 12
 # Quantile accuracy: rank error at most 1 / QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_riders_per_driver(rides: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct riders per driver id, over every rides row."""
-    return rides.groupBy("driver_id").agg(F.approx_count_distinct("rider_id", rsd).alias("riders"))
+def approx_distinct_riders_per_driver(rides: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
+    """Estimated number of distinct riders per driver id, over every rides row.
+
+    The sketch of a driver with few riders holds only these, so many drivers stay cheap.
+    """
+    return rides.groupBy("driver_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("rider_id", log_registers)).alias("riders"))
 
 
 def approx_distance_quantiles_by_service(rides: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
