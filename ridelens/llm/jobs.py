@@ -1,4 +1,4 @@
-"""Data-preparation jobs over the tables ``documents`` and ``embeddings`` of a folder.
+"""Data-preparation jobs over the tables ``documents``, ``embeddings``, ``pages`` and ``benchmark`` of a folder.
 
 Each takes ``(spark, data_dir)``, works on whole tables and whole texts, and returns the
 digest of an operator's results: one row for each document, piece or vector. Vocabulary
@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.byte_bpe import decode_ids, encode_texts
+from ridelens.llm.centroid_clusters import cluster_vectors
 from ridelens.llm.jaccard_join import jaccard_components
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality_rules import RuleModel, fit_rules, labelled_examples, quality_scores
 from ridelens.llm.sharding import read_shards, shard_records
 from ridelens.llm.substring_dedup import remove_earlier_passages
 from ridelens.llm.suffix_dedup import remove_repeated_strings
+from ridelens.llm.target_sampling import draw_like_target
 from ridelens.llm.token_files import read_token_files, write_token_files
 from ridelens.llm.vector_dedup import near_duplicate_links
 from ridelens.llm.vector_search import nearest_neighbours
+from ridelens.llm.web_archives import archive_paths, read_archives, write_archives
 from ridelens.session import output_root
 
 
@@ -116,3 +119,25 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), count=10)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each vector among eight, after ten rounds of k-means on whole numbers."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    found = cluster_vectors(vectors, output_root(spark, "clusters"), clusters=8, rounds=10, dimensions=64, scale=1024, seed=3)
+    return found.withColumn("centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of the quarter of all documents that is drawn for its likeness to the benchmark texts."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return draw_like_target(documents(spark, data_dir), target, percent=25, least_words=20, buckets=10_000, seed=7)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What web archives of all pages hold, read back from the archives."""
+    folder = output_root(spark, "archives")
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder, least_bytes=100)
+    found = read_archives(archive_paths(spark, folder)).where("problem is null")
+    page = F.when(F.col("id") != "", F.col("id")).cast("long")
+    return found.select(page.alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
