@@ -12,11 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.plans import activity as ac
 from ridelens.plans import exploration as ex
+from ridelens.plans import factors as fa
 from ridelens.plans import modeling as md
 from ridelens.plans import profiles as pr
 from ridelens.plans import quality as qa
+from ridelens.plans import review_ratings as rr
 from ridelens.plans import reviews as rv
+from ridelens.plans import scoring as sc
 from ridelens.plans import sketches as sk
 from ridelens.session import output_root
 from ridelens import streaming as st
@@ -342,9 +346,60 @@ def approx_top_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.approx_top_review_terms(reviews)
 
 
+# ---------------------------------------------------------------- drivers and riders over time
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    (rides,) = _t(spark, data_dir, "rides")
+    return ac.driver_shifts(rides)
+
+
+def driver_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    (rides,) = _t(spark, data_dir, "rides")
+    return ac.driver_monthly_ratings(rides)
+
+
+def rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    (rides,) = _t(spark, data_dir, "rides")
+    return ac.rider_retention(rides)
+
+
+def rating_factor_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    rides, drivers, reviews = _t(spark, data_dir, "rides", "drivers", "ride_reviews")
+    return fa.rating_factor_tests(rides, drivers, reviews)
+
+
 # ---------------------------------------------------------------- models
 
 
+def predict_rating_from_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out reviewed rides with the star rating that the words of their reviews suggest."""
+    rides, reviews = _t(spark, data_dir, "rides", "ride_reviews")
+    return rr.predict_rating_from_review(spark, rides, reviews)
+
+
+def score_new_rides(
+    spark: SparkSession, data_dir: str, cutoff: str = "2023-06-01", as_of: str = DEFAULT_AS_OF, model_dir: str | None = None
+) -> DataFrame:
+    """Scores of the rides from ``cutoff`` on, by models fitted on earlier rides and saved to ``model_dir``."""
+    return sc.score_new_rides(spark, _sources(spark, data_dir), cutoff, model_dir or output_root(spark, "models"), as_of)
+
+
+def forest_grid_selection(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """AUC of the predicted classes for forests of 20 and 100 trees, 3 and 5 deep, on the train part."""
+    train, _ = md.keyed_split(md.classification_table(_sources(spark, data_dir), as_of), 0.8, md.SPLIT_SEED)
+    return sc.forest_grid_selection(spark, train).curve.withColumnRenamed("mean_auc", "mean_hard_auc")
+
+
+def lasso_holdout_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return md.lasso_holdout_summary(spark, _sources(spark, data_dir), as_of)
+
+
+def forest_tree_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Depth and number of nodes of each tree of the five-star forest."""
+    return md.forest_fit(spark, _sources(spark, data_dir), as_of).select("tree", "depth", "nodes")
+
+
 def _sources(spark: SparkSession, data_dir: str) -> md.Sources:
     rides, drivers, reviews, demographics = _t(spark, data_dir, "rides", "drivers", "ride_reviews", "demographics")
     return md.Sources(rides, drivers, reviews, demographics)

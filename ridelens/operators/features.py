@@ -34,6 +34,19 @@ PRE_RIDE_NUMERIC_FEATURES = ["age", "driver_median_income", "vehicle_year"]
 CATEGORICAL_FEATURES = ["vehicle_color", "vehicle_make"]
 
 
+def driver_features(drivers: DataFrame, demographics: DataFrame, as_of=None) -> DataFrame:
+    """What is known of each ``driver`` and the vehicle, as features; colour and income may be null."""
+    known = drivers.select(
+        F.col("id").alias("driver"),
+        age_years("birth_date", as_of).alias("age"),
+        "vehicle_year",
+        "vehicle_color",
+        normalized_make("vehicle_make").alias("vehicle_make"),
+        "home_block",
+    )
+    return driver_home_income(known, demographics).drop("home_block")
+
+
 def feature_rows(
     rides: DataFrame, drivers: DataFrame, reviews: DataFrame, demographics: DataFrame, as_of=None
 ) -> DataFrame:
@@ -47,19 +60,9 @@ def feature_rows(
     flagged = done.join(ids, done["id"] == ids["ride_id"], "left").select(
         "id", "driver_id", "star_rating", F.coalesce(F.col("__hit"), F.lit(0)).alias("reviewed")
     )
-    d = driver_home_income(
-        drivers.where(F.col("vehicle_color").isNotNull()).select(
-            F.col("id").alias("__driver"),
-            age_years("birth_date", as_of).alias("age"),
-            "vehicle_year",
-            "vehicle_color",
-            normalized_make("vehicle_make").alias("vehicle_make"),
-            "home_block",
-        ),
-        demographics,
-    ).where(F.col("driver_median_income").isNotNull())
-    cols = [c for c in d.columns if c != "__driver"]
-    joined = attach_salted(flagged, d, "driver_id", "__driver", cols, hot_keys(rides, "driver_id"))
+    d = driver_features(drivers, demographics, as_of).where("vehicle_color is not null and driver_median_income is not null")
+    cols = [c for c in d.columns if c != "driver"]
+    joined = attach_salted(flagged, d, "driver_id", "driver", cols, hot_keys(rides, "driver_id"))
     return joined.select(
         "id", "star_rating", "reviewed", "age", "driver_median_income", "vehicle_year", "vehicle_color", "vehicle_make"
     )

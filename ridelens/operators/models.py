@@ -97,8 +97,13 @@ def tune_lasso_holdout(
     return Tuned(curve, float(grid[best]), fit_lasso(df, grid[best]))
 
 
-def tune_lasso_kfold(spark: SparkSession, df: DataFrame, grid=REG_PARAMS, folds: int = 3, seed: int = 54321) -> Tuned:
-    """Choose λ by mean RMSE over keyed folds (``CrossValidator`` with a fold column); refit on ``df``."""
+def tune_lasso_kfold(
+    spark: SparkSession, df: DataFrame, grid=REG_PARAMS, folds: int = 3, seed: int = 54321, key: str = "id"
+) -> Tuned:
+    """Choose λ by mean RMSE over keyed folds (``CrossValidator`` with a fold column); refit on ``df``.
+
+    Rows with one ``key`` share a fold.
+    """
     est = lasso()
     maps = ParamGridBuilder().addGrid(est.regParam, list(grid)).build()
     cv = CrossValidator(
@@ -109,7 +114,7 @@ def tune_lasso_kfold(spark: SparkSession, df: DataFrame, grid=REG_PARAMS, folds:
         numFolds=folds,
         parallelism=4,
     )
-    model: CrossValidatorModel = cv.fit(keyed_folds(df, folds, seed))
+    model: CrossValidatorModel = cv.fit(keyed_folds(df, folds, seed, key))
     metrics = list(model.avgMetrics)
     best = min(range(len(grid)), key=lambda i: (metrics[i], grid[i]))
     curve = spark.createDataFrame(

@@ -219,6 +219,15 @@ def lasso_holdout_tuning(spark: SparkSession, src: Sources, as_of) -> DataFrame:
     return M.tune_lasso_holdout(spark, regression_table(src, as_of), seed=TUNING_SEED).curve
 
 
+def lasso_holdout_summary(spark: SparkSession, src: Sources, as_of) -> DataFrame:
+    """Intercept, coefficients and training R² and RMSE of the lasso that wins the 75/25 holdout.
+
+    The holdout is cut from the train part of the 80/20 split; the winner is fitted again on all of it.
+    """
+    train, _ = keyed_split(regression_table(src, as_of), 0.8, SPLIT_SEED)
+    return M.regression_summary(spark, M.tune_lasso_holdout(spark, train, seed=TUNING_SEED).model, train)
+
+
 def lasso_kfold_tuning(spark: SparkSession, src: Sources, as_of, numeric=None) -> DataFrame:
     """Mean 3-fold RMSE per penalty over all rated rows (``numeric`` picks the numeric features)."""
     return M.tune_lasso_kfold(spark, regression_table(src, as_of, numeric), seed=TUNING_SEED).curve

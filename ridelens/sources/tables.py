@@ -1,13 +1,19 @@
 """Strict readers for the source tables, and the CSV round trip.
 
-``read_table`` checks the file footer's schema against the declared one before
+``read_table`` checks the schema of every file against the declared one before
 reading, so a renamed, missing or retyped column fails the job up front instead
 of being coerced (Spark's Parquet reader would widen int to bigint, or fill a
-missing column with nulls). The check touches metadata only.
+missing column with nulls). The check reads file footers only, in tasks where
+there are several files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,15 +52,45 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"table {name}: " + "; ".join(detail))
 
 
+def distinct_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The schemas that occur among a table's Parquet files, each once.
+
+    Tasks read the footers and tell files with different columns apart; one example of each
+    kind is then read with Spark. A file in a store that only Spark can open is a kind of its own.
+    """
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return [table.schema]
+
+    def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch.column(0).to_pylist():
+                try:
+                    system, name = fs.FileSystem.from_uri(file)
+                except (pa.ArrowInvalid, OSError):
+                    found.append(file)
+                else:
+                    schema = pq.read_schema(name, filesystem=system)
+                    found.append(schema.remove_metadata().to_string(show_field_metadata=False))
+            yield pa.record_batch({"kind": found, "file": batch.column(0)})
+
+    names = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+    examples = names.mapInArrow(kinds, "kind string, file string").groupBy("kind").agg(F.min("file"))
+    return [spark.read.parquet(file).schema for _, file in examples.collect()]
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = True) -> DataFrame:
     """Read one source table with its declared schema.
 
-    With ``strict`` (the default) the stored schema must equal the declared one.
+    With ``strict`` (the default) the schema of each file must equal the declared one.
     """
     declared = SCHEMAS[name]
     path = table_path(base_dir, name)
     if strict:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        for found in distinct_schemas(spark, path):
+            check_schema(found, declared, name)
     return spark.read.schema(declared).parquet(path)
 
 
