@@ -23,7 +23,7 @@ from ridelens.llm.text_blocks import segments, text_blocks
 
 NO_PAIR = np.iinfo(np.int64).max
 #: Positions of all trees that are built at once.
-POSITIONS = 1 << 20
+POSITIONS = 1 << 17
 
 
 class RankTable:
@@ -121,9 +121,13 @@ def rank_table(text: bytes) -> tuple[RankTable, PieceEncoder]:
     return table, PieceEncoder(table.encode)
 
 
-def encode_texts(documents: DataFrame, ranks_path: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(
+    documents: DataFrame, ranks_path: str, *, decoded: bool = False, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Token ids of every whole text: the id column, and ``ids`` as little-endian unsigned 32-bit integers.
 
+    With ``decoded``, the bytes that the ids stand for come along, made by the task that made the ids.
+
     One row per input row. Null and empty texts have no ids; any byte has a token, so
     no text fails. The rank file is read once by the caller and sent to the tasks (its
     size is that of a vocabulary).
@@ -132,16 +136,18 @@ def encode_texts(documents: DataFrame, ranks_path: str, *, id_column: str = "doc
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder = rank_table(ranks.value)
+        table, encoder = rank_table(ranks.value)
         for batch in batches:
             for start, end, block in text_blocks(batch, "text"):
                 ids, first = encoder(block)
                 data = ids.astype("<u4").tobytes()
                 cut = [data[4 * a : 4 * b] for a, b in zip(first[:-1], first[1:], strict=True)]
-                yield pa.record_batch({"id": batch.column(0).slice(start, end - start), "ids": pa.array(cut, pa.binary())})
+                more = {"decoded": pa.array([table.decode(ids[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())} if decoded else {}
+                yield pa.record_batch({"id": batch.column(0).slice(start, end - start), "ids": pa.array(cut, pa.binary()), **more})
 
     documents = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return documents.mapInArrow(encode, f"id {documents.schema['id'].dataType.simpleString()}, ids binary").withColumnRenamed("id", id_column)
+    schema = f"id {documents.schema['id'].dataType.simpleString()}, ids binary" + ", decoded binary" * decoded
+    return documents.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str, *, id_column: str = "doc_id") -> DataFrame:

@@ -6,9 +6,12 @@ their sets' Jaccard similarity reaches the threshold. Work is skipped on two lev
 * Index lists. A set is indexed under its rarest shingles only (the prefix that any
   linked set must share). Entries of a list form blocks of equal set size and position;
   one comparison of sizes and positions admits or skips a whole block.
-* Answers. Equal sets are one class. In every list the sets are first compared with
-  a leader, a few times with another one. A set found similar takes over the leader's
-  answers, so only sets that are still in different components are compared afterwards.
+* Answers. Equal sets are one class. Every set is compared with a leader, the set of its lists
+  that has the most common shingles, and keeps the difference. Sets with one leader are
+  compared by these short differences alone: where a and b differ from the leader in X and Y,
+  they differ from each other in X and Y less what both have. Differences are indexed like
+  sets, their rarest elements first, so members of a large group that each changed other
+  words never meet.
 
 No step lists the pairs inside a group of copies, and no link between different
 components is missed.
@@ -16,7 +19,7 @@ components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -35,8 +38,8 @@ COUNTERS = 1 << 21
 SLICES = 64
 #: Bits of the table of wanted sets.
 NODE_BITS = 1 << 23
-#: Times that sets are compared with a leader of each list before all others are.
-LEADERS = 2
+#: A set that differs from its leader in more than this share of both sets' shingles does without one.
+UNLIKE = 0.25
 
 
 def _name(shingles: np.ndarray) -> int:
@@ -151,33 +154,87 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return apart * (100 + percent) <= (100 - percent) * (size(a) + size(b))
 
 
-def _pairs(met: DataFrame, a: str, b: str, percent: int, part: float = 1.0) -> DataFrame:
+def _meetings(entries: DataFrame, key: list[str], shape: list[str], may_link: Callable[[str, str], Column]) -> DataFrame:
+    """Entries of one list that may link and aren't of one ``family`` or ``label``: structs ``own`` and ``stray``.
+
+    Entries of a list's largest family are only met by others. Those with one ``shape`` are
+    a block, admitted or skipped as a whole.
+    """
+    per_family = entries.groupBy(*key, "family").count()
+    main = per_family.groupBy(*key).agg(F.max_by("family", F.struct("count", "family")).alias("main"), F.count("*").alias("families"))
+    mixed = saved(entries.join(main.where("families > 1").drop("families"), key))
+    blocks = mixed.select(*key, *shape).distinct().withColumn("b", F.struct(*shape))
+    strays = mixed.where("family <> main").select(*key, F.struct("node", "size", "family", "label", *[c for c in shape if c != "size"]).alias("stray"))
+    admitted = strays.join(blocks, key).where(may_link("stray", "b")).drop("b")
+    other = (F.col("family") != F.col("stray.family")) & (F.col("label") != F.col("stray.label"))
+    met = admitted.join(mixed, [*key, *shape]).where(other & ((F.col("family") == F.col("main")) | (F.col("stray.node") < F.col("node"))))
+    return met.select(F.struct("node", "size").alias("own"), "stray")
+
+
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that met in enough lists, from a row for each list that both are in.
 
     Common shingles are either in both prefixes, and so met, or in the rest of one set.
-    ``part`` lowers the bound for lists that don't show all pairs.
     """
-    first = F.col(f"{a}.node") < F.col(f"{b}.node")
-    sides = [F.when(first, F.struct(f"{x}.node", f"{x}.size")).otherwise(F.struct(f"{y}.node", f"{y}.size")) for x, y in ((a, b), (b, a))]
+    first = F.col("own.node") < F.col("stray.node")
+    sides = [F.when(first, F.struct(f"{x}.node", f"{x}.size")).otherwise(F.struct(f"{y}.node", f"{y}.size")) for x, y in (("own", "stray"), ("stray", "own"))]
     counted = met.select(sides[0].alias("x"), sides[1].alias("y")).groupBy("x", "y").count()
     rest = F.ceil(F.greatest("x.size", "y.size") * percent / 100) - 1
     needed = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent)) - rest
-    return counted.where(F.col("count") >= F.greatest(F.lit(1), needed * part)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return counted.where(F.col("count") >= F.greatest(F.lit(1), needed)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
+def _near(apart: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets that differ in ``apart`` shingles and have ``sizes`` together reach the threshold."""
+    return apart * (100 + percent) <= (100 - percent) * sizes
+
+
+def _both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the columns of ``values`` for each side, as structs ``left`` and ``right``."""
+    side = values.select("node", F.struct(*[c for c in values.columns if c != "node"]).alias("value"))
+    left, right = (side.select(F.col("node").alias(k), F.col("value").alias(name)) for k, name in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b")
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets reach the threshold."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _sets(documents, nodes, words)  # both joins read one shuffle of it
-    left = sets.select(F.col("node").alias("a"), F.col("items").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("items").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("both"))
-        .where(F.col("common") * (100 + percent) >= percent * F.col("both"))
-        .select("a", "b")
-    )
+    met = _both(pairs, _sets(documents, nodes, words))  # both joins read one shuffle of the sets
+    sizes = F.size("left.items") + F.size("right.items")
+    apart = sizes - 2 * F.size(F.array_intersect("left.items", "right.items"))
+    return met.where(_near(apart, sizes, percent)).select("a", "b")
+
+
+def _differences(entries: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """For each set that is much like its leader: ``leader``, ``sizes`` of both, and the shingles that only one has."""
+    pairs = saved(entries.groupBy("node").agg(F.max("leader")["node"].alias("leader")).where("node <> leader"))
+    pairs = pairs.select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    met = _both(pairs, _sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), words))
+    more, less = F.array_except("left.items", "right.items"), F.array_except("right.items", "left.items")
+    found = met.select(F.col("a").alias("node"), F.col("b").alias("leader"), F.size("left.items").cast("long").alias("size"), F.size("right.items").alias("other"), more.alias("more"), less.alias("less"))
+    found = found.withColumn("apart", (F.size("more") + F.size("less")).cast("long")).withColumn("sizes", F.col("size") + F.col("other"))
+    return saved(found.where(F.col("apart") <= UNLIKE * F.col("sizes")).drop("other"))
+
+
+def _linked_by_differences(told: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets with one leader that reach the threshold, but for those with one label."""
+    marked = F.concat("more", F.transform("less", lambda x: F.bitwise_not(x)))
+    each = told.join(found, "node").select("node", "size", "leader", "apart", "label", F.explode(marked).alias("element"))
+    each = each.withColumn("count", F.count("*").over(Window.partitionBy("leader", "element")))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("count", "element")) - 1
+    each = each.withColumn("position", place.cast("long")).where("count > 1").withColumn("family", F.col("label"))
+
+    def may_link(a: str, b: str) -> Column:
+        at = lambda side, name: F.col(f"{side}.{name}")
+        most = F.least(*[at(s, "apart") - at(s, "position") for s in (a, b)])  # they can have in common from here on
+        return _near(at(a, "apart") + at(b, "apart") - 2 * most, at(a, "size") + at(b, "size"), percent)
+
+    met = _meetings(each, ["leader", "element"], ["size", "apart", "position"], may_link)
+    pairs = met.select(F.least("own.node", "stray.node").alias("a"), F.greatest("own.node", "stray.node").alias("b")).distinct()
+    both = _both(pairs, told.select("node", "size", "apart", "more", "less"))
+    common = F.size(F.array_intersect("left.more", "right.more")) + F.size(F.array_intersect("left.less", "right.less"))
+    apart = F.col("left.apart") + F.col("right.apart") - 2 * common
+    return both.where(_near(apart, F.col("left.size") + F.col("right.size"), percent)).select("a", "b")
 
 
 def _labels(entries: DataFrame, found: DataFrame) -> DataFrame:
@@ -205,32 +262,25 @@ def jaccard_components(
     members = saved(_prefixes(documents, weights, words, percent))
 
     # One document stands for all that have the same set.
-    classes = members.where("size > 0").groupBy("node", "size").agg(F.min(F.struct("id", "prefix")).alias("first"))
-    entries = classes.select("node", "size", F.posexplode("first.prefix").alias("position", "token"))
+    classes = members.where("size > 0").groupBy("node", "size").agg(F.min(F.struct("id", "prefix"))["prefix"].alias("prefix"))
+    common = F.aggregate("prefix", F.lit(0).cast("long"), lambda a, x: a + F.shiftright(x, 55)) / F.size("prefix")
+    entries = classes.select("node", "size", common.alias("common"), F.posexplode("prefix").alias("position", "token"))
     in_list = Window.partitionBy("token")
-    entries = saved(entries.withColumn("count", F.count("*").over(in_list)).where("count > 1").drop("count"))
-
-    found = entries.select("node", F.col("node").alias("label")).distinct()
-    for turn in range(LEADERS):
-        draw = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "size", "position", "label")
-        led = entries.join(found, "node").withColumn("own", F.struct("node", "size", "position")).withColumn("leader", F.min(draw).over(in_list))
-        met = led.where("label <> leader.label").where(_may_link("own", "leader", percent))
-        pairs = saved(_pairs(met, "own", "leader", percent, part=0.5))
-        links = _linked(pairs, documents, words, percent).unionAll(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
-        found = saved(_labels(entries, components(links)))
-
-    # Sets of one component have their answers. What is left are lists with several components.
-    labelled = entries.join(found, "node")
-    per_label = labelled.groupBy("token", "label").count()
-    main = per_label.groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"))
-    mixed = saved(labelled.join(main.where("labels > 1").drop("labels"), "token"))
-    blocks = mixed.select("token", "size", "position").distinct()
-    strays = mixed.where("label <> main").alias("s")
-    admitted = strays.join(blocks.alias("b"), F.col("s.token") == F.col("b.token")).where(_may_link("s", "b", percent))
-    admitted = admitted.select("b.*", F.struct("s.node", "s.size").alias("stray"), F.col("s.label").alias("of"))
-    met = admitted.join(mixed, ["token", "size", "position"]).where("label <> of and (label = main or stray.node < node)")
-    pairs = saved(_pairs(met.withColumn("own", F.struct("node", "size")), "own", "stray", percent))
-    links = _linked(pairs, documents, words, percent).unionAll(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
+    leader = F.max(F.struct("common", F.xxhash64("node").alias("draw"), "node")).over(in_list)
+    entries = entries.withColumn("leader", leader).withColumn("count", F.count("*").over(in_list))
+    entries = saved(entries.where("count > 1").drop("count", "common"))
+
+    told = _differences(entries, documents, words)
+    led = saved(told.where(_near(F.col("apart"), F.col("sizes"), percent)).select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    found = saved(_labels(entries, components(led)))
+    alike = saved(_linked_by_differences(told, found, percent))
+
+    # Sets with one leader have their answers. What is left are lists with several leaders.
+    families = told.select("node", F.col("leader").alias("family")).unionAll(told.select(F.col("leader").alias("node"), F.col("leader").alias("family"))).distinct()
+    families = families.groupBy("node").agg(F.max("family").alias("family"))
+    lists = entries.drop("leader").join(found, "node").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    pairs = saved(_pairs(_meetings(lists, ["token"], ["size", "position"], lambda a, b: _may_link(a, b, percent)), percent))
+    links = _linked(pairs, documents, words, percent).unionAll(led).unionAll(alike)
 
     found = components(links)
     labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))

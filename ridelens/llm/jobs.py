@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.byte_bpe import decode_ids, encode_texts
+from ridelens.llm.byte_bpe import encode_texts
 from ridelens.llm.centroid_clusters import cluster_vectors
 from ridelens.llm.jaccard_join import jaccard_components
 from ridelens.llm.packing import pack_documents
@@ -71,8 +71,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids and of the text that they decode to."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_texts(documents(spark, data_dir), ranks), ranks)
-    return decoded.select(
+    return encode_texts(documents(spark, data_dir), ranks, decoded=True).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -19,8 +19,8 @@ import regex
 from ridelens.llm.text_blocks import TextBlock, segments
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
-#: Pieces kept by an encoder; beyond it, the encoder forgets them all and starts anew.
-KEPT_PIECES = 2_000_000
+#: Bytes of pieces and ids kept by an encoder; beyond them, it forgets all and starts anew.
+KEPT_BYTES = 16 << 20
 
 
 @lru_cache(maxsize=1)
@@ -104,7 +104,7 @@ class PieceEncoder:
             return np.empty(0, np.uint32), np.zeros(len(block) + 1, np.int64)
         ends = np.append(starts[1:], len(block.data))
         keys, example, inverse = np.unique(block.bytes.hashes(starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > KEPT_PIECES:
+        if 24 * len(self.keys) + 4 * self.used > KEPT_BYTES:
             self.forget()
         at = np.searchsorted(self.keys, keys)
         known = at < len(self.keys)

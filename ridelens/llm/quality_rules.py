@@ -139,7 +139,7 @@ def labelled_examples(
     known = labels.where("label in (0, 1)").groupBy(id_column).agg(F.min("label").alias("label")).where(F.col(id_column).isNotNull())
     known = known.orderBy(F.xxhash64(id_column), id_column).limit(most)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return text_statistics(texts.join(known.withColumnRenamed(id_column, "id"), "id"), carry=["label"]).select("record.label", *STATISTICS)
+    return text_statistics(texts.join(F.broadcast(known.withColumnRenamed(id_column, "id")), "id"), carry=["label"]).select("record.label", *STATISTICS)
 
 
 def quality_scores(documents: DataFrame, model: RuleModel, *, text_column: str = "text", carry: list[str] | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ a third of all texts hold costs one entry for each block.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,9 +26,12 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.graphs import saved
 from ridelens.llm.text_blocks import TextBlock, Units, segments, text_blocks
+from ridelens.session import output_root
 
 #: Text bytes for each task that keeps names.
 TEXT_PER_RANGE = 16 << 20
+#: Grams whose hashes are made at once.
+SLICE = 1 << 16
 REPEATED, ASKED = 1, 2
 
 
@@ -37,25 +41,28 @@ class Runs:
     def __init__(self, units: Units, window: int, gram: int):
         counts = np.diff(units.offsets)
         self.at = segments(units.offsets[:-1], np.maximum(counts - window + 1, 0))
-        starts = np.arange(max(0, units.size - gram + 1))
-        grams = units.hashes(starts, starts + gram)
         if not len(self.at):
-            self.run, self.gram, self.whole, self.first = self.at, grams[:0], grams[:0], self.at
+            self.run, self.gram, self.whole, self.first = self.at, self.at.astype(np.uint64), self.at.astype(np.uint64), self.at
             return
         # least of the next grams, by the high half of the hash; the low half has its place
-        least = (grams & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
+        least = np.empty(units.size - gram + 1, np.uint64)
+        for a in range(0, len(least), SLICE):
+            starts = np.arange(a, min(a + SLICE, len(least)))
+            least[a : a + SLICE] = units.hashes(starts, starts + gram) & np.uint64(0xFFFFFFFF00000000) | starts.astype(np.uint64)
         span, rest = 1, window - gram + 1
         while 2 * span <= rest:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
         if rest > span:
             least = np.minimum(least[: span - rest], least[rest - span :])
-        place = (least[self.at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        place = least.astype(np.uint32)[self.at]
+        del least
         new = np.append(True, place[1:] != place[:-1])
-        self.run = np.cumsum(new) - 1
+        self.run = np.cumsum(new, dtype=np.int32) - 1
         self.first = np.flatnonzero(new)
         last = np.append(self.first[1:], len(self.at)) - 1
-        self.gram = grams[place[self.first]]
+        place = place[self.first].astype(np.int64)
+        self.gram = units.hashes(place, place + gram)
         self.whole = units.hashes(self.at[self.first], self.at[last] + window)
 
 
@@ -176,8 +183,7 @@ def map_repeated_windows(
 
     blocks = rows.mapInArrow(cut, f"data binary, bytes long, offsets binary, order binary, records array<{record}>")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The numbers are fixed by the checkpoint, and so is the partitioning: later joins move answers only.
-    blocks = saved(blocks.withColumn("block", F.monotonically_increasing_id()).repartition(partitions, "block"))
+    blocks = _kept_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block", partitions)
     ranges = 1 + (blocks.agg(F.sum("bytes")).first()[0] or 0) // TEXT_PER_RANGE
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, TextBlock, Runs, np.ndarray, Entries]]:
@@ -240,6 +246,21 @@ def map_repeated_windows(
     return blocks.join(more, "block", "left").mapInArrow(end, f"record {record}, {schema}")
 
 
+def _kept_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``rows`` written to the shared folder, dealt by ``key`` in a way that Spark knows.
+
+    Joins on the key then move the other side only. The files are found by the returned table
+    alone; its name leaves the catalog at once.
+    """
+    spark = rows.sparkSession
+    name = f"ridelens_{uuid.uuid4().hex}"
+    dealt = rows.repartition(buckets, key).write.bucketBy(buckets, key).option("path", output_root(spark, "blocks"))
+    dealt.saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def covered(size: int, starts: np.ndarray, window: int) -> np.ndarray:
     """Which of ``size`` units lie in a window that starts at one of ``starts``."""
     change = np.zeros(size + 1, np.int32)

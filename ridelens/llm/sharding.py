@@ -46,11 +46,12 @@ def shard_records(
     records = records.select("record", size.alias("size"), shard_of(key, shards).alias("shard"), shard_of(key, shards + 1).alias("grown_shard"))
 
     totals = dict(records.groupBy("shard").agg(F.sum("size")).collect())  # one row for each shard
-    buckets = F.array(*[F.lit(-(-totals.get(s, 1) // bucket_bytes)) for s in range(shards)])
+    counts = [-(-totals.get(s, 1) // bucket_bytes) for s in range(shards)]
+    buckets = F.array(*map(F.lit, counts))
     row = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     scattered = records.withColumn("bucket", F.pmod(row, buckets[F.col("shard")]))
 
-    scattered = scattered.repartition("shard", "bucket")
+    scattered = scattered.repartition(sum(counts), "shard", "bucket")
     whole = scattered.groupBy("shard", "bucket").agg(F.collect_list(F.struct("record", "size", "grown_shard")).alias("rows"))
     shuffled = whole.select("shard", "bucket", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("place", "row"))
     shuffled = shuffled.select("bucket", "place", "row.*", "shard")

@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+#: Just under a power of two, which tables of powers are rounded up to.
+BLOCK_BYTES = (2 << 20) - 64
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1
 

@@ -187,4 +187,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     )
                     at = to
 
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return files.repartition(max(1, min(manifest.count(), 100_000)), "path").mapInArrow(read, "doc_id long, start long, ids binary")

@@ -6,11 +6,13 @@ has links to near ones that lie in different directions, links back, and a few t
 others. The links of a layer are one flat array. A search goes down greedily from
 the top and then keeps the nearest vectors it has met on the lowest layer as a beam.
 
-Every query block meets every shard; the shards' best are merged.
+Queries pass through the shards' indexes, which stay where they are; the shards' best are merged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -129,9 +131,9 @@ def nearest_neighbours(
     ids take none either. Rows that repeat a query's id count as its own.
     """
     rows = saved(usable_vectors(vectors, id_column, vector_column).where("id is not null"))
-    wanted = usable_vectors(queries, id_column, vector_column).where("id is not null").dropDuplicates(["id"])
-    total = rows.count()
-    shards, blocks = 1 + total // SHARD, 1 + wanted.count() // QUERIES
+    length = (rows.select(F.size("vector")).first() or [0])[0]
+    wanted = usable_vectors(queries, id_column, vector_column, length).where("id is not null").dropDuplicates(["id"])
+    shards = 1 + rows.count() // SHARD
 
     def build(table: pa.Table) -> pa.Table:
         # One node for equal vectors. More than count + 1 of its ids can never be among the nearest.
@@ -155,30 +157,43 @@ def nearest_neighbours(
             }
         )
 
-    def search(index: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(index) or not len(block):
-            return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        row = {c: index.column(c)[0].as_py() for c in ("points", "sizes", "links", "ids", "first")}
+    def opened(row: dict) -> tuple[Graph, np.ndarray, np.ndarray]:
         points = np.frombuffer(row["points"]).reshape(row["sizes"][0], -1)
         links = [np.frombuffer(x, np.int32).reshape(n, -1) for n, x in zip(row["sizes"], row["links"], strict=True)]
-        graph = Graph(points, row["sizes"], links)
+        return Graph(points, row["sizes"], links), np.array(row["ids"]), np.array(row["first"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shard's index comes first, then the queries that pass through it."""
+        shard, graph = None, None
+        for batch in batches:
+            own = batch.column("shard").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                if end > start and batch.column("graph")[start].is_valid:
+                    shard, graph = own[start], opened(batch.column("graph")[start].as_py())
+                    start += 1
+                if graph and own[min(start, end - 1)] == shard:
+                    for at in range(start, end, QUERIES):
+                        yield answers(*graph, batch.slice(at, min(QUERIES, end - at)))
+
+    def answers(graph: Graph, ids: np.ndarray, first: np.ndarray, block: pa.RecordBatch) -> pa.RecordBatch:
         asked, names = matrix(block.column("vector")), block.column("id").to_numpy()
         nodes, distance = graph.search(asked, max(BEAM, 4 * count))
-        ids, first = np.array(row["ids"]), row["first"]
         out = []
         for q in range(len(names)):
             met = nodes[q][np.isfinite(distance[q])]
-            exact = np.sqrt(((points[met] - asked[q]) ** 2).sum(1))
+            exact = np.sqrt(((graph.points[met] - asked[q]) ** 2).sum(1))
             found = [(s, i) for s, n in zip(exact, met, strict=True) for i in np.unique(ids[first[n] : first[n + 1]])[: count + 1] if i != names[q]]
             out += [(names[q], i, s) for s, i in sorted(found)[:count]]
         columns = zip(*out, strict=True) if out else [[]] * 3
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "id", "score"])
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "id", "score"])
 
     dealt = rows.select(F.col("id").cast("long").alias("id"), "vector", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
     index = saved(dealt.groupBy("shard").applyInArrow(build, "shard int, points binary, sizes array<long>, links array<binary>, ids array<long>, first array<long>"))
-    asked = wanted.select(F.col("id").cast("long").alias("id"), "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    index = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    met = index.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(search, "query_id long, id long, score double")
+    index = index.select("shard", F.struct("points", "sizes", "links", "ids", "first").alias("graph"))
+    asked = wanted.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.col("id").cast("long").alias("id"), "vector")
+    both = index.unionByName(asked, allowMissingColumns=True).repartition(shards, "shard")
+    both = both.sortWithinPartitions("shard", F.col("graph").isNull())
+    met = both.mapInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return met.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str, length: int | None = None) -> DataFrame:
     """``id`` and ``vector`` (doubles) of the rows that have a direction.
 
     Left out are null and zero vectors, those with null or non-finite components, and those
-    that don't have the length that most rows have (of equals, the greater one).
+    that don't have ``length`` components (default: what most rows have; of equals, the greater number).
     """
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(finite & F.exists("vector", lambda x: x != 0))
+    if length is not None:
+        return rows.where(F.size("vector") == length)
     sizes = rows.groupBy(F.size("vector").alias("size")).count()
     usual = sizes.agg(F.max(F.struct("count", "size"))["size"]).first()[0]
     return rows.where(F.size("vector") == (usual or 0))

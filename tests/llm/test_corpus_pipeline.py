@@ -12,7 +12,8 @@ from tests.llm.rows import ODD_TEXTS, frame, prose
 def test_stages_hand_on_what_they_keep(spark, scratch):
     rng = random.Random(4)
     base = [prose(rng, 120, 3000) for _ in range(60)]
-    shared = prose(rng, 60, 3000)
+    shared = prose(rng, 80, 3000)
+    assert len(shared) > 200
     rows = [(i, t) for i, t in enumerate(base)]
     rows += [(100, base[0]), (101, base[1] + " one more"), (102, f"{base[2][:300]} {shared}"), (103, f"{shared} {prose(rng, 80, 3000)}")]
     rows += [(200 + i, "junk " * 50) for i in range(30)] + [(300 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(5, base[5]), (5, base[6] + " x"), (None, base[7])]

@@ -63,6 +63,13 @@ def test_search_finds_the_nearest(spark, monkeypatch, shard):
     assert len(got) == 10 * len(range(0, len(x), 20)) and hits >= 0.95 * len(got)
 
 
+def test_queries_of_other_lengths_take_no_part(spark):
+    vectors = table(spark, [(i, [float(i), 1.0], None) for i in range(5)])
+    asked = table(spark, [(10, [1.0], None), (11, [1.0], None), (2, [2.0, 1.0], None)])
+    got = nearest_neighbours(vectors, asked, count=2).collect()
+    assert [(r.query_id, r.vec_id) for r in sorted(got, key=lambda r: r["rank"])] == [(2, 1), (2, 3)]
+
+
 def test_few_rows(spark):
     vectors = table(spark, [(1, [1.0, 0.0], None), (2, [1.0, 0.0], None), (3, [0.0, 2.0], None), (3, [0.0, 2.0], None)])
     got = nearest_neighbours(vectors, vectors.where("vec_id = 1"), count=10).orderBy("rank").collect()
