@@ -61,7 +61,7 @@ def rating_factor_tests(rides: DataFrame, drivers: DataFrame, reviews: DataFrame
         F.count_if(F.col("row") > 0).cast("int").alias("values"),
         F.size(F.filter(F.first("totals"), lambda t: t > 0)).alias("ratings"),
     )
-    degrees = F.greatest((F.col("values") - 1) * (F.col("ratings") - 1), F.lit(0))
+    degrees = F.greatest(F.col("values") - 1, F.lit(0)) * F.greatest(F.col("ratings") - 1, F.lit(0))
     tail = F.udf(lambda statistic, degrees: chi_square_tail(statistic, degrees), "double")  # called once for each factor
     tested = tested.withColumn("degrees", degrees).withColumn("statistic", F.when(F.col("degrees") > 0, F.col("statistic")).otherwise(0.0))
     strength = F.sqrt(F.try_divide("statistic", F.col("rides") * (F.least("values", "ratings") - 1)))

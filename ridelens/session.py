@@ -45,21 +45,22 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/ridelens/{job}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+#: Rows that share a partition of a checkpointed table.
+ROWS_PER_PARTITION = 10_000
+
+
+def reliable_checkpoint(df: DataFrame, key: str = "id") -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Used before iterative work (model tuning) so that a lost executor costs a
     re-read of checkpoint files, not a re-run of the deduplicating shuffles.
-    Adaptive execution may have coalesced a small table into a few
-    partitions; if the checkpoint has fewer than ``min_partitions`` (default:
-    the cluster's parallelism), it is spread out and checkpointed once more,
-    so iterative fits use every core. Large tables are never reshuffled.
+    Rows are dealt by ``key`` to as many partitions as their number asks for and
+    lie there in its order. Which rows lie together thus depends on the table alone,
+    so a forest, which samples partition by partition, comes out the same on any cluster.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
     saved = df.checkpoint(eager=True)
-    wanted = min_partitions or sc.defaultParallelism
-    if saved.rdd.getNumPartitions() < wanted:
-        saved = saved.repartition(wanted).checkpoint(eager=True)
-    return saved
+    partitions = 1 + saved.count() // ROWS_PER_PARTITION
+    return saved.repartition(partitions, key).sortWithinPartitions(key).checkpoint(eager=True)
