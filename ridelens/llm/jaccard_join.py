@@ -154,19 +154,23 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return apart * (100 + percent) <= (100 - percent) * (size(a) + size(b))
 
 
-def _meetings(entries: DataFrame, key: list[str], shape: list[str], may_link: Callable[[str, str], Column]) -> DataFrame:
+def _meetings(
+    entries: DataFrame, key: list[str], shape: list[str], may_link: Callable[[str, str], Column], least: Callable[[str, str], Column]
+) -> DataFrame:
     """Entries of one list that may link and aren't of one ``family`` or ``label``: structs ``own`` and ``stray``.
 
     Entries of a list's largest family are only met by others. Those with one ``shape`` are
-    a block, admitted or skipped as a whole.
+    a block, admitted or skipped as a whole. A set that is in fewer lists (``lists``) than
+    it must share with another by ``least`` doesn't meet it.
     """
     per_family = entries.groupBy(*key, "family").count()
     main = per_family.groupBy(*key).agg(F.max_by("family", F.struct("count", "family")).alias("main"), F.count("*").alias("families"))
     mixed = saved(entries.join(main.where("families > 1").drop("families"), key))
     blocks = mixed.select(*key, *shape).distinct().withColumn("b", F.struct(*shape))
-    strays = mixed.where("family <> main").select(*key, F.struct("node", "size", "family", "label", *[c for c in shape if c != "size"]).alias("stray"))
-    admitted = strays.join(blocks, key).where(may_link("stray", "b")).drop("b")
+    strays = mixed.where("family <> main").select(*key, F.struct("node", "family", "label", "lists", *shape).alias("stray"))
+    admitted = strays.join(blocks, key).where(may_link("stray", "b") & (F.col("stray.lists") >= least("stray", "b")))
     other = (F.col("family") != F.col("stray.family")) & (F.col("label") != F.col("stray.label"))
+    other &= F.col("lists") >= least("stray", "b")
     met = admitted.join(mixed, [*key, *shape]).where(other & ((F.col("family") == F.col("main")) | (F.col("stray.node") < F.col("node"))))
     return met.select(F.struct("node", "size").alias("own"), "stray")
 
@@ -179,9 +183,14 @@ def _pairs(met: DataFrame, percent: int) -> DataFrame:
     first = F.col("own.node") < F.col("stray.node")
     sides = [F.when(first, F.struct(f"{x}.node", f"{x}.size")).otherwise(F.struct(f"{y}.node", f"{y}.size")) for x, y in (("own", "stray"), ("stray", "own"))]
     counted = met.select(sides[0].alias("x"), sides[1].alias("y")).groupBy("x", "y").count()
-    rest = F.ceil(F.greatest("x.size", "y.size") * percent / 100) - 1
-    needed = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent)) - rest
-    return counted.where(F.col("count") >= F.greatest(F.lit(1), needed)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return counted.where(F.col("count") >= _least_lists("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
+def _least_lists(a: str, b: str, percent: int) -> Column:
+    """How many lists two sets share at least if they link."""
+    sizes = [F.col(f"{x}.size") for x in (a, b)]
+    rest = F.ceil(F.greatest(*sizes) * percent / 100) - 1
+    return F.greatest(F.lit(1), F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent)) - rest)
 
 
 def _near(apart: Column, sizes: Column, percent: int) -> Column:
@@ -205,10 +214,15 @@ def _linked(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
     return met.where(_near(apart, sizes, percent)).select("a", "b")
 
 
-def _differences(entries: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+def _differences(entries: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """For each set that is much like its leader: ``leader``, ``sizes`` of both, and the shingles that only one has."""
-    pairs = saved(entries.groupBy("node").agg(F.max("leader")["node"].alias("leader")).where("node <> leader"))
-    pairs = pairs.select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    # Worth a comparison are leaders at most two links away; of several, the one met most often.
+    own = F.struct("node", "size", "position").alias("own")
+    met = entries.where("node <> leader.node").select(own, "leader").where(_may_link("own", "leader", 2 * percent - 100))
+    counted = met.groupBy(F.struct("own.node", "own.size").alias("own"), F.struct("leader.node", "leader.size").alias("leader")).count()
+    counted = counted.where(F.col("count") * 2 >= _least_lists("own", "leader", percent))
+    best = F.max_by("leader.node", F.struct("count", "leader.node"))
+    pairs = saved(counted.groupBy(F.col("own.node").alias("a")).agg(best.alias("b")))
     met = _both(pairs, _sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), words))
     more, less = F.array_except("left.items", "right.items"), F.array_except("right.items", "left.items")
     found = met.select(F.col("a").alias("node"), F.col("b").alias("leader"), F.size("left.items").cast("long").alias("size"), F.size("right.items").alias("other"), more.alias("more"), less.alias("less"))
@@ -229,7 +243,8 @@ def _linked_by_differences(told: DataFrame, found: DataFrame, percent: int) -> D
         most = F.least(*[at(s, "apart") - at(s, "position") for s in (a, b)])  # they can have in common from here on
         return _near(at(a, "apart") + at(b, "apart") - 2 * most, at(a, "size") + at(b, "size"), percent)
 
-    met = _meetings(each, ["leader", "element"], ["size", "apart", "position"], may_link)
+    each = each.withColumn("lists", F.count("*").over(Window.partitionBy("node")))
+    met = _meetings(each, ["leader", "element"], ["size", "apart", "position"], may_link, lambda a, b: F.lit(1))
     pairs = met.select(F.least("own.node", "stray.node").alias("a"), F.greatest("own.node", "stray.node").alias("b")).distinct()
     both = _both(pairs, told.select("node", "size", "apart", "more", "less"))
     common = F.size(F.array_intersect("left.more", "right.more")) + F.size(F.array_intersect("left.less", "right.less"))
@@ -266,11 +281,11 @@ def jaccard_components(
     common = F.aggregate("prefix", F.lit(0).cast("long"), lambda a, x: a + F.shiftright(x, 55)) / F.size("prefix")
     entries = classes.select("node", "size", common.alias("common"), F.posexplode("prefix").alias("position", "token"))
     in_list = Window.partitionBy("token")
-    leader = F.max(F.struct("common", F.xxhash64("node").alias("draw"), "node")).over(in_list)
+    leader = F.max(F.struct("common", F.xxhash64("node").alias("draw"), "node", "size", "position")).over(in_list)
     entries = entries.withColumn("leader", leader).withColumn("count", F.count("*").over(in_list))
     entries = saved(entries.where("count > 1").drop("count", "common"))
 
-    told = _differences(entries, documents, words)
+    told = _differences(entries, documents, words, percent)
     led = saved(told.where(_near(F.col("apart"), F.col("sizes"), percent)).select(F.col("node").alias("a"), F.col("leader").alias("b")))
     found = saved(_labels(entries, components(led)))
     alike = saved(_linked_by_differences(told, found, percent))
@@ -279,7 +294,9 @@ def jaccard_components(
     families = told.select("node", F.col("leader").alias("family")).unionAll(told.select(F.col("leader").alias("node"), F.col("leader").alias("family"))).distinct()
     families = families.groupBy("node").agg(F.max("family").alias("family"))
     lists = entries.drop("leader").join(found, "node").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
-    pairs = saved(_pairs(_meetings(lists, ["token"], ["size", "position"], lambda a, b: _may_link(a, b, percent)), percent))
+    lists = lists.withColumn("lists", F.count("*").over(Window.partitionBy("node")))
+    may_link, least = (lambda a, b: _may_link(a, b, percent)), (lambda a, b: _least_lists(a, b, percent))
+    pairs = saved(_pairs(_meetings(lists, ["token"], ["size", "position"], may_link, least), percent))
     links = _linked(pairs, documents, words, percent).unionAll(led).unionAll(alike)
 
     found = components(links)
