@@ -27,7 +27,7 @@ from ridelens.llm.vectors import matrix
 
 #: Vectors whose cells are one row of the approximation table.
 BLOCK = 1 << 14
-#: Vectors from which cell bounds are taken, however large the table is; the bounds affect only speed.
+#: About so many vectors give the cell bounds, however large the table is; the bounds affect only speed.
 SAMPLE = 1 << 12
 #: Full vectors up to so many places apart are fetched in one read.
 NEAR = 16
@@ -166,13 +166,15 @@ def cluster_vectors(
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where((F.size("vector") == dimensions) & finite)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
-    first = rows.orderBy(draw.asc_nulls_last(), "vector").limit(max(SAMPLE, clusters)).select("vector").collect()
+    first = rows.orderBy(draw.asc_nulls_last(), "vector").limit(clusters).select("vector").collect()
     kind = vectors.schema[id_column].dataType.simpleString()
     if not first:
         schema = f"id {kind}, cluster int, distance long, cluster_inertia long, inertia long, centroid array<long>"
         return vectors.sparkSession.createDataFrame([], schema).withColumnRenamed("id", id_column)
-    sample = whole_numbers(np.array([r[0] for r in first]), scale).astype(np.int64)
-    centroids = sample[:clusters]
+    centroids = whole_numbers(np.array([r[0] for r in first]), scale).astype(np.int64)
+    share = SAMPLE / rows.count()
+    some = rows.where(F.pmod(F.xxhash64("id", "vector"), F.lit(1 << 30)) < share * (1 << 30)).select("vector").limit(2 * SAMPLE).collect()
+    sample = whole_numbers(np.array([r[0] for r in [*first, *some]]), scale)
     bounds = np.quantile(sample, np.arange(1, 1 << bits) / (1 << bits), axis=0).round().astype(np.int64)
     cells = _store(rows, folder.rstrip("/"), bounds, scale)
 
