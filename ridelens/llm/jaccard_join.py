@@ -166,9 +166,9 @@ def _meetings(
     per_family = entries.groupBy(*key, "family").count()
     main = per_family.groupBy(*key).agg(F.max_by("family", F.struct("count", "family")).alias("main"), F.count("*").alias("families"))
     mixed = saved(entries.join(main.where("families > 1").drop("families"), key))
-    blocks = mixed.select(*key, *shape).distinct().withColumn("b", F.struct(*shape))
+    blocks = mixed.groupBy(*key, *shape).agg(F.max("lists").alias("most")).withColumn("b", F.struct(*shape, "most")).drop("most")
     strays = mixed.where("family <> main").select(*key, F.struct("node", "family", "label", "lists", *shape).alias("stray"))
-    admitted = strays.join(blocks, key).where(may_link("stray", "b") & (F.col("stray.lists") >= least("stray", "b")))
+    admitted = strays.join(blocks, key).where(may_link("stray", "b") & (F.least("stray.lists", "b.most") >= least("stray", "b")))
     other = (F.col("family") != F.col("stray.family")) & (F.col("label") != F.col("stray.label"))
     other &= F.col("lists") >= least("stray", "b")
     met = admitted.join(mixed, [*key, *shape]).where(other & ((F.col("family") == F.col("main")) | (F.col("stray.node") < F.col("node"))))
@@ -216,7 +216,8 @@ def _linked(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
 
 def _differences(entries: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """For each set that is much like its leader: ``leader``, ``sizes`` of both, and the shingles that only one has."""
-    # Worth a comparison are leaders at most two links away; of several, the one met most often.
+    # Worth a comparison are leaders that may be two links away and are in half as many common lists
+    # as a link needs; of several, the one met most often.
     own = F.struct("node", "size", "position").alias("own")
     met = entries.where("node <> leader.node").select(own, "leader").where(_may_link("own", "leader", 2 * percent - 100))
     counted = met.groupBy(F.struct("own.node", "own.size").alias("own"), F.struct("leader.node", "leader.size").alias("leader")).count()
