@@ -38,8 +38,8 @@ COUNTERS = 1 << 21
 SLICES = 64
 #: Bits of the table of wanted sets.
 NODE_BITS = 1 << 23
-#: A set that differs from its leader in more than this share of both sets' shingles does without one.
-UNLIKE = 0.25
+#: A set that is less similar to its leader than this percentage does without one.
+LIKE = 60
 
 
 def _name(shingles: np.ndarray) -> int:
@@ -118,11 +118,12 @@ def _prefixes(documents: DataFrame, weights: Broadcast, words: int, percent: int
     return documents.mapInArrow(build, f"id {documents.schema['id'].dataType.simpleString()}, node long, size long, prefix array<long>")
 
 
-def _sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """node and whole shingle set of the documents whose sets are among ``nodes``.
+def _texts(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """node and one text for each of the sets among ``nodes``.
 
-    A table of bits (1 MB, whatever the input) tells tasks which sets are not wanted, so
-    these aren't sent; the few others are dropped by the join.
+    Texts are sent and not their shingles, which are longer and don't compress. A table of
+    bits (1 MB, whatever the input) tells tasks which sets are not wanted, so these aren't
+    sent; the few others are dropped by the join.
     """
     bit = F.pmod("node", F.lit(NODE_BITS))
     parts = nodes.select(bit.alias("bit")).groupBy(F.expr("cast(bit div 32768 as int)").alias("part"))
@@ -131,20 +132,46 @@ def _sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
         bits[part] = np.frombuffer(found, np.uint8)
     shared = documents.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
             for _, _, block in text_blocks(batch, "text"):
                 some = {}
-                for own in _shingles(block, words):
+                for i, own in enumerate(_shingles(block, words)):
                     node = _name(own)
                     at = node % NODE_BITS
                     if shared.value[at >> 3] >> (at & 7) & 1 and node not in sent:
-                        some[node] = own.view(np.int64)
+                        some[node] = block.text(i)
                 sent.update(some)
-                yield pa.record_batch({"node": pa.array(some, pa.int64()), "items": pa.array(some.values(), pa.list_(pa.int64()))})
+                yield pa.record_batch({"node": pa.array(some, pa.int64()), "text": pa.array(some.values(), pa.binary())})
+
+    return documents.select("text").mapInArrow(pick, "node long, text binary").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
+def _compared(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are at least this similar.
+
+    ``size`` and ``other`` count both sets; ``more`` and ``less`` are the shingles that only a or only b has.
+    """
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    met = _both(pairs, _texts(documents, nodes, words))  # both joins read one shuffle of the texts
 
-    return documents.select("text").mapInArrow(build, "node long, items array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [(x for _, _, block in text_blocks(batch, name) for x in _shingles(block, words)) for name in ("left", "right")]
+            rows = []
+            for i, (own, other) in enumerate(zip(*sides, strict=True)):
+                more, less = (np.setdiff1d(x, y, assume_unique=True).view(np.int64) for x, y in ((own, other), (other, own)))
+                if _near(len(more) + len(less), len(own) + len(other), percent):
+                    rows.append((i, len(own), len(other), more, less))
+            at, *found = zip(*rows, strict=True) if rows else [[]] * 5
+            keys = [batch.column(name).take(pa.array(at, pa.int64())) for name in ("a", "b")]
+            types = [pa.int64()] * 2 + [pa.list_(pa.int64())] * 2
+            found = [pa.array(x, t) for x, t in zip(found, types, strict=True)]
+            yield pa.record_batch(keys + found, names=["a", "b", "size", "other", "more", "less"])
+
+    texts = met.select("a", "b", F.col("left.text").alias("left"), F.col("right.text").alias("right"))
+    return texts.mapInArrow(compare, "a long, b long, size long, other long, more array<long>, less array<long>")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -193,7 +220,7 @@ def _least_lists(a: str, b: str, percent: int) -> Column:
     return F.greatest(F.lit(1), F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent)) - rest)
 
 
-def _near(apart: Column, sizes: Column, percent: int) -> Column:
+def _near(apart: Column | int, sizes: Column | int, percent: int) -> Column | bool:
     """Whether sets that differ in ``apart`` shingles and have ``sizes`` together reach the threshold."""
     return apart * (100 + percent) <= (100 - percent) * sizes
 
@@ -205,15 +232,6 @@ def _both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b")
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets reach the threshold."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    met = _both(pairs, _sets(documents, nodes, words))  # both joins read one shuffle of the sets
-    sizes = F.size("left.items") + F.size("right.items")
-    apart = sizes - 2 * F.size(F.array_intersect("left.items", "right.items"))
-    return met.where(_near(apart, sizes, percent)).select("a", "b")
-
-
 def _differences(entries: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """For each set that is much like its leader: ``leader``, ``sizes`` of both, and the shingles that only one has."""
     # Worth a comparison are leaders that may be two links away and are in half as many common lists
@@ -224,11 +242,9 @@ def _differences(entries: DataFrame, documents: DataFrame, words: int, percent:
     counted = counted.where(F.col("count") * 2 >= _least_lists("own", "leader", percent))
     best = F.max_by("leader.node", F.struct("count", "leader.node"))
     pairs = saved(counted.groupBy(F.col("own.node").alias("a")).agg(best.alias("b")))
-    met = _both(pairs, _sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), words))
-    more, less = F.array_except("left.items", "right.items"), F.array_except("right.items", "left.items")
-    found = met.select(F.col("a").alias("node"), F.col("b").alias("leader"), F.size("left.items").cast("long").alias("size"), F.size("right.items").alias("other"), more.alias("more"), less.alias("less"))
-    found = found.withColumn("apart", (F.size("more") + F.size("less")).cast("long")).withColumn("sizes", F.col("size") + F.col("other"))
-    return saved(found.where(F.col("apart") <= UNLIKE * F.col("sizes")).drop("other"))
+    found = _compared(pairs, documents, words, LIKE).withColumnsRenamed({"a": "node", "b": "leader"})
+    found = found.withColumn("apart", (F.size("more") + F.size("less")).cast("long"))
+    return saved(found.withColumn("sizes", F.col("size") + F.col("other")).drop("other"))
 
 
 def _linked_by_differences(told: DataFrame, found: DataFrame, percent: int) -> DataFrame:
@@ -298,7 +314,7 @@ def jaccard_components(
     lists = lists.withColumn("lists", F.count("*").over(Window.partitionBy("node")))
     may_link, least = (lambda a, b: _may_link(a, b, percent)), (lambda a, b: _least_lists(a, b, percent))
     pairs = saved(_pairs(_meetings(lists, ["token"], ["size", "position"], may_link, least), percent))
-    links = _linked(pairs, documents, words, percent).unionAll(led).unionAll(alike)
+    links = _compared(pairs, documents, words, percent).select("a", "b").unionAll(led).unionAll(alike)
 
     found = components(links)
     labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
