@@ -190,9 +190,11 @@ def _meetings(
     a block, admitted or skipped as a whole. A set that is in fewer lists (``lists``) than
     it must share with another by ``least`` doesn't meet it.
     """
-    per_family = entries.groupBy(*key, "family").count()
-    main = per_family.groupBy(*key).agg(F.max_by("family", F.struct("count", "family")).alias("main"), F.count("*").alias("families"))
-    mixed = saved(entries.join(main.where("families > 1").drop("families"), key))
+    # All windows read one shuffle by list, and lists of a single family leave first.
+    in_list, in_family = Window.partitionBy(*key), Window.partitionBy(*key, "family")
+    mixed = entries.withColumn("several", F.min("family").over(in_list) < F.max("family").over(in_list)).where("several").drop("several")
+    mixed = mixed.withColumn("count", F.count("*").over(in_family))
+    mixed = saved(mixed.withColumn("main", F.max(F.struct("count", "family")).over(in_list)["family"]).drop("count"))
     blocks = mixed.groupBy(*key, *shape).agg(F.max("lists").alias("most")).withColumn("b", F.struct(*shape, "most")).drop("most")
     strays = mixed.where("family <> main").select(*key, F.struct("node", "family", "label", "lists", *shape).alias("stray"))
     admitted = strays.join(blocks, key).where(may_link("stray", "b") & (F.least("stray.lists", "b.most") >= least("stray", "b")))
