@@ -100,15 +100,25 @@ def driver_home_income(drivers: DataFrame, demographics: DataFrame) -> DataFrame
     return drivers.join(demo, drivers["home_block"] == demo["block_group"], "left").drop("block_group")
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``share`` of ``df``'s rows (column ``k``).
+#: Pieces of a hot key for each shuffle partition that its rows would fill.
+PIECES = 4
 
-    A single-column count with map-side combining; at most ``1 / share`` keys
-    can qualify, so the result has a proven size bound and may be broadcast.
+
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> DataFrame:
+    """Keys holding at least ``share`` of ``df``'s rows (column ``k``), and the ``salts`` to split each by.
+
+    By default a key is hot if it would fill an average shuffle partition alone, and its
+    salts grow with its rows, so the pieces fit the partitions at any size of table and
+    cluster. A single-column count with map-side combining; at most ``1 / share`` keys
+    (as many as there are shuffle partitions) can qualify, so the result has a proven
+    size bound and may be broadcast.
     """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = share or 1 / partitions
     counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
     total = df.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n") >= total * F.lit(share)).select("k")
+    salts = F.ceil(F.col("n") * PIECES * partitions / total).cast("int")
+    return counts.where(F.col("n") >= total * F.lit(share)).select("k", salts.alias("salts"))
 
 
 def attach_salted(
@@ -119,33 +129,22 @@ def attach_salted(
     columns: list[str | Column],
     hot: DataFrame,
     how: str = "inner",
-    salts: int = 64,
-    salt_by: str = "id",
+    salt_by: str | Column = "id",
 ) -> DataFrame:
     """``attach`` with hot keys salted so that no key lands in one task.
 
-    ``hot`` (from ``hot_keys``: at most 1/share keys) is broadcast to flag
-    the fact rows of hot keys; those rows get a salt in 0..salts-1 from a
-    hash of ``salt_by``, other rows salt 0. The dimension rows of hot keys
-    (a unique key, so at most 1/share rows) are repeated once per salt.
-    The join on (key, salt) then spreads each hot key over ``salts`` tasks
-    in a single pass over the fact.
+    ``hot`` (from ``hot_keys``: a bounded number of keys) is broadcast to flag
+    the fact rows of hot keys; those rows get a salt below the key's ``salts``
+    from a hash of ``salt_by``, other rows salt 0. The dimension rows of hot
+    keys (a unique key) are repeated once per salt. The join on (key, salt) then
+    spreads each hot key over that many tasks in a single pass over the fact.
     """
-    keys = F.broadcast(hot.select(F.col("k").alias("__hot"), F.lit(True).alias("__is_hot")))
+    keys = F.broadcast(hot.select(F.col("k").alias("__hot"), F.col("salts").alias("__salts")))
     flagged = fact.join(keys, fact[fact_key] == keys["__hot"], "left").drop("__hot")
-    is_hot = F.coalesce(F.col("__is_hot"), F.lit(False))
-    salted = flagged.withColumn(
-        "__salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    ).drop("__is_hot")
+    salts = F.coalesce(F.col("__salts"), F.lit(1))
+    salted = flagged.withColumn("__salt", F.pmod(F.xxhash64(salt_by), salts).cast("int")).drop("__salts")
     right = dim.select(F.col(dim_key).alias("__dim_key"), *columns)
     right = right.join(keys, right["__dim_key"] == keys["__hot"], "left").drop("__hot")
-    right = right.withColumn(
-        "__salt",
-        F.explode(
-            F.when(F.coalesce(F.col("__is_hot"), F.lit(False)), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    ).drop("__is_hot")
+    right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("__salts")
     cond = (salted[fact_key] == right["__dim_key"]) & (salted["__salt"] == right["__salt"])
     return salted.join(right, cond, how).drop("__dim_key", "__salt")

@@ -244,30 +244,16 @@ FROM current_rides GROUP BY 1
 )
 
 
-def rated_review_copies(reviews: DataFrame, rides: DataFrame) -> DataFrame:
-    """Distinct review rows with their number of ``copies`` and the ride's current stored rating.
-
-    Identical review rows are collapsed to one row with a count (a
-    map-side-combined aggregate), so a flood of copies crosses the shuffle
-    as one row; ride ids holding at least 1% of reviews are salted by the
-    review text. Analyses weight by ``copies`` instead of re-expanding.
-    """
-    copies = reviews.groupBy("ride_id", "review").agg(F.count(F.lit(1)).alias("copies"))
-    cur = current_rides(rides).select("id", "star_rating")
-    hot = hot_keys(reviews, "ride_id")
-    joined = attach_salted(copies, cur, "ride_id", "id", ["star_rating"], hot, "left", salt_by="review")
-    return joined.select("ride_id", "review", "star_rating", "copies")
-
-
 def reviews_with_ratings(reviews: DataFrame, rides: DataFrame) -> DataFrame:
     """Every review with the stored rating of its ride's current version (null when unknown).
 
-    Built from ``rated_review_copies``; the copies are restored at the end,
-    so the output has exactly one row per stored review row.
+    Each text crosses one shuffle. Much-reviewed rides are split by the place of the
+    review in the table, so that copies of one review spread over tasks as well.
     """
-    rated = rated_review_copies(reviews, rides)
-    restored = rated.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-    return restored.select("ride_id", "review", "star_rating")
+    cur = current_rides(rides).select("id", "star_rating")
+    place = F.monotonically_increasing_id()
+    joined = attach_salted(reviews, cur, "ride_id", "id", ["star_rating"], hot_keys(reviews, "ride_id"), "left", salt_by=place)
+    return joined.select("ride_id", "review", "star_rating")
 
 
 REVIEWS_WITH_RATINGS_SQL = (
@@ -283,14 +269,14 @@ FROM ride_reviews v LEFT JOIN current_rides r ON r.id = v.ride_id
 def orphan_reviews(reviews: DataFrame, rides: DataFrame) -> DataFrame:
     """Reviews (copies included) whose ride id matches no rides row.
 
-    Identical review rows cross the anti join once (with a count) and are
-    restored afterwards; the rides side is reduced to distinct ids map-side.
+    The unmatched ride ids are found first, from ids alone; only reviews that name one
+    are then kept, so texts of known rides never leave the scan when these ids are few.
     """
-    copies = reviews.groupBy("ride_id", "review").agg(F.count(F.lit(1)).alias("__copies"))
-    ids = rides.select(F.col("id").alias("__ride")).distinct()
-    orphans = copies.join(ids, copies["ride_id"] == ids["__ride"], "left_anti")
-    restored = orphans.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))))
-    return restored.select("ride_id", "review")
+    named = reviews.select("ride_id").distinct()
+    unknown = named.join(rides.select(F.col("id").alias("ride_id")).distinct(), "ride_id", "left_anti")
+    unknown = unknown.select(F.col("ride_id").alias("__unknown"))
+    same = F.col("ride_id").eqNullSafe(F.col("__unknown"))
+    return reviews.join(unknown, same, "left_semi").select("ride_id", "review")
 
 
 ORPHAN_REVIEWS_SQL = """

@@ -217,23 +217,24 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
 def duplicate_ride_audit(rides: DataFrame) -> DataFrame:
     """Ride ids stored more than once: copies, distinct versions, whether the rating changed.
 
-    Rows equal in (id, ingested_at) are copies, so a ride's distinct versions
-    are a handful of (ingested_at, star_rating) pairs. One aggregate per id
-    (one shuffle, partial sets merged map-side) collects those pairs; counting
-    them avoids the row expansion that several distinct counts would cause.
+    Rows are counted per version first and versions per ride then, both with map-side
+    combining and a few numbers per group, so neither a flood of copies nor the many
+    rides stored once cost more than that.
     """
-    out = rides.groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.collect_set(F.struct("ingested_at", "star_rating")).alias("__v"),
+    rating = F.col("star_rating")
+    versions = rides.groupBy("id", "ingested_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(rating).alias("rated"), F.min(rating).alias("low"), F.max(rating).alias("high")
     )
-    ratings = F.array_distinct(F.transform("__v", lambda v: v["star_rating"]))
-    return out.where(F.col("copies") > 1).select(
-        "id",
-        "copies",
-        F.size("__v").cast("bigint").alias("versions"),
-        (F.size(ratings) > 1).alias("rating_changed"),
-        F.array_max(F.transform("__v", lambda v: v["ingested_at"])).alias("latest_ingested_at"),
+    out = versions.groupBy("id").agg(
+        F.sum("rows").cast("bigint").alias("copies"),
+        F.count("ingested_at").alias("versions"),
+        F.sum("rated").alias("rated"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.max("ingested_at").alias("latest_ingested_at"),
     )
+    changed = F.col("rated").between(1, F.col("copies") - 1) | F.coalesce(F.col("low") < F.col("high"), F.lit(False))
+    return out.where(F.col("copies") > 1).select("id", "copies", "versions", changed.alias("rating_changed"), "latest_ingested_at")
 
 
 DUPLICATE_RIDE_AUDIT_SQL = """

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from ridelens.functions.ratings import valid_rating
 from ridelens.functions.stopwords import stop_words_sql_list
 from ridelens.functions.text import char_length, remove_stop_words, tokenize
-from ridelens.operators.text_mining import approx_top_terms, keyword_effect, term_counts, top_terms
-from ridelens.operators.versions import CURRENT_RIDES_SQL
-from ridelens.plans.exploration import rated_review_copies
+from ridelens.operators.text_mining import approx_top_terms, keyword_effect, term_counts, top_terms, vocabulary_array
+from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides
 
 # SQL pieces (DuckDB dialect) shared by the SQL texts below.
 TOKENS_SQL = "regexp_extract_all(lower(review), '[A-Za-z0-9_]+')"
@@ -83,6 +82,12 @@ FROM r JOIN vocab v ON list_contains(r.tokens, v.term)
 """
 
 
+def _with_current_rating(per_ride: DataFrame, rides: DataFrame) -> DataFrame:
+    """Rows by ``ride_id`` with the stored rating of the ride's current version (null when unknown)."""
+    cur = current_rides(rides).select(F.col("id").alias("__id"), "star_rating")
+    return per_ride.join(cur, per_ride["ride_id"] == cur["__id"], "left").drop("__id")
+
+
 def keyword_rating_effect(
     reviews: DataFrame, rides: DataFrame, k: int = 10, vocabulary_from: str = "filtered"
 ) -> DataFrame:
@@ -93,12 +98,15 @@ def keyword_rating_effect(
     tested against the filtered tokens, so a stop word in the vocabulary only
     ever has a ``false`` group.
     """
-    # Each distinct review is tokenised once and weighted by its copies.
-    rated = rated_review_copies(reviews, rides).select(
-        tokenize("review").alias("tokens"), "star_rating", "copies"
-    ).withColumn("filtered", remove_stop_words("tokens"))
-    vocab = top_terms(rated, vocabulary_from, k, weight="copies").select("term_index", "term")
-    out = keyword_effect(rated, "filtered", vocab, valid_rating("star_rating"), weight="copies")
+    tokens = review_tokens_without_stop_words(reviews)
+    vocab = top_terms(tokens, vocabulary_from, k).select("term_index", "term")
+    # Of each text only the vocabulary terms in it are left before rows meet the ratings.
+    terms = F.transform(vocabulary_array(vocab), lambda e: e["term"])
+    found = tokens.select("ride_id", "filtered").withColumn("__terms", terms)
+    found = found.select("ride_id", F.array_intersect("__terms", "filtered").alias("found"))
+    counted = found.groupBy("ride_id", "found").agg(F.count(F.lit(1)).alias("copies"))
+    rated = _with_current_rating(counted, rides)
+    out = keyword_effect(rated, "found", vocab, valid_rating("star_rating"), weight="copies")
     return out.select("term", "term_index", "contains_word", "rating_count", "mean_rating")
 
 
@@ -150,14 +158,18 @@ REVIEW_KEYWORD_REPORT_SQL = _keyword_sql(TOKENS_SQL)
 
 def review_length_by_rating(reviews: DataFrame, rides: DataFrame) -> DataFrame:
     """Per stored star rating of the reviewed ride: reviews, mean tokens, mean and max characters."""
-    rated = rated_review_copies(reviews, rides)
     chars = char_length("review").cast("bigint")
-    n = F.col("copies")
-    out = rated.groupBy("star_rating").agg(
-        F.sum(n).cast("bigint").alias("reviews"),
-        F.sum(F.size(tokenize("review")).cast("bigint") * n).alias("__tokens"),
-        F.sum(chars * n).alias("__chars"),
-        F.max(chars).cast("int").alias("max_chars"),
+    per_ride = reviews.groupBy("ride_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.size(tokenize("review")).cast("bigint")).alias("tokens"),
+        F.sum(chars).alias("chars"),
+        F.max(chars).alias("longest"),
+    )
+    out = _with_current_rating(per_ride, rides).groupBy("star_rating").agg(
+        F.sum("n").cast("bigint").alias("reviews"),
+        F.sum("tokens").alias("__tokens"),
+        F.sum("chars").alias("__chars"),
+        F.max("longest").cast("int").alias("max_chars"),
     )
     return out.select(
         "star_rating",

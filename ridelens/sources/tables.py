@@ -141,13 +141,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV folder, inferring column types unless a schema is given."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV folder, inferring column types unless a schema is given.
+
+    With ``multi_line`` values may hold line breaks, but each file is read by one task.
+    Without it large files are split over tasks.
+    """
     reader = (
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
     )
@@ -159,6 +163,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new CSV folder at ``path`` and read it back with inferred types."""
+    """Write ``df`` to a new CSV folder at ``path`` and read it back with inferred types.
+
+    Files are split over tasks unless a text of the table holds a line break.
+    """
     write_csv(df, path)
-    return read_csv(spark, path)
+    breaks = [F.col(f"`{f.name}`").rlike("[\r\n]") for f in df.schema if isinstance(f.dataType, T.StringType)]
+    multi_line = bool(breaks) and not df.where(F.coalesce(F.greatest(F.lit(False), *breaks), F.lit(False))).isEmpty()
+    return read_csv(spark, path, multi_line=multi_line)

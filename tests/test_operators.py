@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,11 +87,12 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     # Made-up facts: key 7 holds most rows; key 9 has no dimension row.
     facts = spark.createDataFrame([(i, 7 if i % 4 else (i % 3), ) for i in range(400)] + [(1000, 9)], "id long, k long")
     dim = spark.createDataFrame([(7, "seven"), (0, "zero"), (1, "one"), (2, "two")], "key long, name string")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(facts, "k", 0.2)
-    assert [r.k for r in hot.collect()] == [7]
+    assert [tuple(r) for r in hot.collect()] == [(7, math.ceil(300 * 4 * partitions / 401))]
     for how in ("inner", "left"):
         plain = attach(facts, dim, "k", "key", ["name"], how)
-        salted = attach_salted(facts, dim, "k", "key", ["name"], hot, how, salts=8)
+        salted = attach_salted(facts, dim, "k", "key", ["name"], hot, how)
         assert sorted(salted.collect()) == sorted(plain.collect())
 
 
