@@ -101,9 +101,8 @@ def keyword_rating_effect(
     tokens = review_tokens_without_stop_words(reviews)
     vocab = top_terms(tokens, vocabulary_from, k).select("term_index", "term")
     # Of each text only the vocabulary terms in it are left before rows meet the ratings.
-    terms = F.transform(vocabulary_array(vocab), lambda e: e["term"])
-    found = tokens.select("ride_id", "filtered").withColumn("__terms", terms)
-    found = found.select("ride_id", F.array_intersect("__terms", "filtered").alias("found"))
+    found = tokens.withColumn("__vocabulary", vocabulary_array(vocab))
+    found = found.select("ride_id", F.array_intersect("__vocabulary.term", "filtered").alias("found"))
     counted = found.groupBy("ride_id", "found").agg(F.count(F.lit(1)).alias("copies"))
     rated = _with_current_rating(counted, rides)
     out = keyword_effect(rated, "found", vocab, valid_rating("star_rating"), weight="copies")
