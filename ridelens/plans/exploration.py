@@ -291,7 +291,7 @@ WHERE NOT EXISTS (SELECT 1 FROM rides r WHERE r.id = v.ride_id)
 def rides_with_drivers(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     """Current rides with a known driver, with the make as stored.
 
-    Drivers holding at least 1% of rides (the fleet account) are salted
+    Drivers with very many rides (the fleet account) are salted
     across tasks; see ``attach_salted``.
     """
     cur = current_rides(rides).select("id", "driver_id", "star_rating")
@@ -311,7 +311,7 @@ FROM current_rides r JOIN drivers d ON d.id = r.driver_id
 def rides_with_riders(rides: DataFrame, riders: DataFrame) -> DataFrame:
     """Current rides with a known rider, with the rider's student flag and sex.
 
-    Riders holding at least 1% of rides are salted as in ``rides_with_drivers``.
+    Riders with very many rides are salted as in ``rides_with_drivers``.
     """
     cur = current_rides(rides).select("id", "rider_id", "date_time")
     return attach_salted(cur, riders, "rider_id", "id", ["student", "sex"], hot_keys(rides, "rider_id"))

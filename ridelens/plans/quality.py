@@ -41,7 +41,7 @@ RULES = (
 def _known(rows: DataFrame, key: str, dim: DataFrame, flag: str, hot_source: DataFrame) -> DataFrame:
     """Add boolean ``flag``: ``rows[key]`` names a row of ``dim`` (by ``id``).
 
-    Keys holding at least 1% of ``hot_source`` rows (the fleet account) are
+    Keys with very many ``hot_source`` rows (the fleet account) are
     salted across tasks, so no single task receives a third of the rows.
     """
     ids = dim.select("id").distinct().withColumn(flag, F.lit(True))
@@ -370,7 +370,7 @@ def build_joined_all(
 
     Plan: current rides are partitioned by ride id after deduplication, and
     the per-ride review table is aggregated by ride id, so that join adds no
-    exchange of the rides. Drivers and riders holding at least 1% of rides
+    exchange of the rides. Drivers and riders with very many rides
     (the fleet account) are salted over many tasks (``attach_salted``); the
     planner picks the join (broadcast when measured small, else sort-merge).
     """
