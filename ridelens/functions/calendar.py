@@ -44,6 +44,13 @@ def calendar_parts(ts: ColumnOrName) -> list[Column]:
     ]
 
 
+def start_micros(local: ColumnOrName = "date_time", utc_offset: ColumnOrName = "utc_offset") -> Column:
+    """The instant a ride starts, in microseconds since 1970 (UTC), whatever the session's zone."""
+    t = _col(local)
+    minutes = F.unix_date(t.cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t) - _col(utc_offset)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def as_of_date(as_of: str | _dt.date | None) -> Column:
     """A date literal for ``as_of``; ``None`` means the day the query runs."""
     if as_of is None:

@@ -10,14 +10,21 @@ folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.plans import activity as ac
+from ridelens.plans import cancellations as ca
+from ridelens.plans import demand as de
+from ridelens.plans import effects as ef
 from ridelens.plans import exploration as ex
 from ridelens.plans import factors as fa
 from ridelens.plans import modeling as md
+from ridelens.plans import phrases as ph
 from ridelens.plans import profiles as pr
 from ridelens.plans import quality as qa
+from ridelens.plans import restatements as rs
 from ridelens.plans import review_ratings as rr
 from ridelens.plans import reviews as rv
 from ridelens.plans import scoring as sc
@@ -29,6 +36,8 @@ from ridelens.sources.tables import load_ride_tables as _load_ride_tables
 
 # Age checks are pinned to this date so that results repeat from day to day.
 DEFAULT_AS_OF = "2023-07-01"
+# Demand is forecast from here on, two weeks before the end of the first half year.
+DEMAND_CUTOFF = dt.datetime(2023, 6, 17)
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -498,6 +507,39 @@ def high_rating_classification(
     return spark.read.parquet(paths["result"])
 
 
+# ---------------------------------------------------------------- planning and reporting
+
+
+def restated_monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ride counts and mean ratings as reported 1, 7 and 30 days after the month, and now."""
+    (rides,) = _t(spark, data_dir, "rides")
+    return rs.restated_monthly_figures(rides)
+
+
+def rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars that a review, vehicle age, service level and time of day add, with standard errors."""
+    rides, drivers, reviews = _t(spark, data_dir, "rides", "drivers", "ride_reviews")
+    return ef.rating_effects(spark, rides, drivers, reviews)
+
+
+def telling_review_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review words and two-word phrases with the ratings they go with, chance findings told apart."""
+    rides, reviews = _t(spark, data_dir, "rides", "ride_reviews")
+    return ph.telling_review_phrases(rides, reviews)
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEMAND_CUTOFF) -> DataFrame:
+    """Expected rides per service and hour for the two weeks from ``cutoff``, beside those that came."""
+    (rides,) = _t(spark, data_dir, "rides")
+    return de.hourly_demand_forecast(rides, cutoff)
+
+
+def cancelled_ride_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cancelled ride, the free drivers within 3 km who ended a ride in the half hour before."""
+    (rides,) = _t(spark, data_dir, "rides")
+    return ca.cancelled_ride_alternatives(rides)
+
+
 # ---------------------------------------------------------------- sketches
 
 

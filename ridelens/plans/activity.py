@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.calendar import daypart
+from ridelens.functions.calendar import daypart, start_micros
 from ridelens.functions.ratings import is_completed, valid_rating
 from ridelens.operators.versions import CURRENT_RIDES_SQL, current_rides
 
@@ -22,12 +22,6 @@ SHIFT_GAP = timedelta(hours=4)
 # Shifts
 
 
-def _start_micros() -> Column:
-    """The instant a ride starts, in microseconds since 1970 (UTC), whatever the session's zone."""
-    local = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', date_time)")
-    return local - F.col("utc_offset").cast("long") * 60_000_000
-
-
 def driver_shifts(rides: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
     """Each driver's completed rides as shifts, with length, driving time and mean rating.
 
@@ -42,7 +36,7 @@ def driver_shifts(rides: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
     rating = valid_rating("star_rating")
     seconds = F.coalesce(F.col("duration"), F.lit(0)).cast("long")
     done = current_rides(rides).where(is_completed("cancelled"))
-    done = done.select("driver_id", _start_micros().alias("start"), seconds.alias("seconds"), rating.cast("long").alias("rating"))
+    done = done.select("driver_id", start_micros().alias("start"), seconds.alias("seconds"), rating.cast("long").alias("rating"))
     stretches = done.groupBy("driver_id", F.floor(F.col("start") / width).alias("stretch")).agg(
         F.min("start").alias("start"),
         F.max(F.greatest(F.col("start") + F.col("seconds") * 1_000_000, F.col("start"))).alias("end"),
