@@ -28,6 +28,8 @@ from ridelens.llm.graphs import saved
 from ridelens.llm.text_blocks import TextBlock, Units, segments, text_blocks
 from ridelens.session import output_root
 
+#: Text bytes of a stored block, just under a power of two. Larger ones send fewer rows and take more memory.
+STORED_BYTES = (2 << 20) - 64
 #: Text bytes for each task that keeps names.
 TEXT_PER_RANGE = 16 << 20
 #: Grams whose hashes are made at once.
@@ -167,7 +169,7 @@ def map_repeated_windows(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, block in text_blocks(batch, "text"):
+            for start, end, block in text_blocks(batch, "text", STORED_BYTES):
                 part = batch.slice(start, end - start)
                 one = pa.array([0, end - start], pa.int32())
                 data = pa.compress(block.data.tobytes(), codec="zstd", asbytes=True)

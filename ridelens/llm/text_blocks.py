@@ -1,6 +1,6 @@
 """Vectorised access to the texts of Arrow batches inside Spark tasks.
 
-Operators on whole texts cut each Arrow batch into blocks of a few megabytes and
+Operators on whole texts cut each Arrow batch into blocks of half a megabyte and
 work on a block with array operations: words, words' hashes and hashes of any byte
 range come from one pass over the block, so cost is per byte, not per Python object.
 
@@ -10,6 +10,7 @@ step. Two different strings share one with a probability of about 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Just under a power of two, which tables of powers are rounded up to.
-BLOCK_BYTES = (2 << 20) - 64
+BLOCK_BYTES = (1 << 19) - 64
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1
 
@@ -130,6 +131,17 @@ class Words:
         return at, mix(total[at])
 
 
+def return_memory() -> None:
+    """Give freed memory back to the machine.
+
+    Spark keeps Python workers for later tasks, and the allocators of both Arrow and C keep what was freed. Several
+    such workers beside an executor's heap can hold more than a task needs.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
 def text_blocks(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, TextBlock]]:
     """Blocks of whole texts of about ``size`` bytes, each with the range of rows it covers.
 
@@ -148,3 +160,4 @@ def text_blocks(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES) ->
         to = min(to, len(texts))
         yield at, to, TextBlock(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
         at = to
+    return_memory()
