@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.graphs import saved
-from ridelens.llm.text_blocks import TextBlock, Units, segments, text_blocks
+from ridelens.llm.text_blocks import TextBlock, Units, return_memory, segments, text_blocks
 from ridelens.session import output_root
 
 #: Text bytes of a stored block, just under a power of two. Larger ones send fewer rows and take more memory.
@@ -188,25 +188,33 @@ def map_repeated_windows(
     blocks = _kept_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block", partitions)
     ranges = 1 + (blocks.agg(F.sum("bytes")).first()[0] or 0) // TEXT_PER_RANGE
 
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, TextBlock, Runs, np.ndarray, Entries]]:
-        """Each block again, with its windows, their runs' places in the order, and the runs' entries."""
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                data = pa.decompress(row["data"].as_py(), row["bytes"].as_py(), codec="zstd") if row["bytes"].as_py() else b""
-                block = TextBlock(np.frombuffer(data, np.uint8), np.frombuffer(row["offsets"].as_py(), np.int64))
-                parts = units(block)
-                runs = Runs(parts, window, gram)
-                if by_order:
-                    text = np.searchsorted(parts.offsets, runs.at[runs.first], side="right") - 1
-                    weight = np.frombuffer(row["order"].as_py(), np.int64)[text]
-                else:
-                    weight = np.ones(len(runs.first), np.int64)
-                yield row, block, runs, weight, Entries(runs.whole, runs.gram, weight, by_order, ranges)
-
-    def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, _, runs, _, entries in opened(batches):
-            yield _parcel_batch(list(entries.parcels(row["block"].as_py(), runs.gram, runs.whole, by_order)))
+    def opened(batch: pa.RecordBatch, i: int) -> tuple[dict, TextBlock, Runs, np.ndarray, Entries]:
+        """A block again, with its windows, their runs' places in the order, and the runs' entries."""
+        row = {name: batch.column(name)[i] for name in batch.schema.names}
+        data = pa.decompress(row["data"].as_py(), row["bytes"].as_py(), codec="zstd") if row["bytes"].as_py() else b""
+        block = TextBlock(np.frombuffer(data, np.uint8), np.frombuffer(row["offsets"].as_py(), np.int64))
+        parts = units(block)
+        runs = Runs(parts, window, gram)
+        if by_order:
+            text = np.searchsorted(parts.offsets, runs.at[runs.first], side="right") - 1
+            weight = np.frombuffer(row["order"].as_py(), np.int64)[text]
+        else:
+            weight = np.ones(len(runs.first), np.int64)
+        return row, block, runs, weight, Entries(runs.whole, runs.gram, weight, by_order, ranges)
+
+    def each_block(work: Callable[..., pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """``work`` on one block after the other; nothing of a block is held while the next is opened."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    yield work(*opened(batch, i))
+                    return_memory()
+
+        return run
+
+    def send_runs(row: dict, block: TextBlock, runs: Runs, weight: np.ndarray, entries: Entries) -> pa.RecordBatch:
+        return _parcel_batch(list(entries.parcels(row["block"].as_py(), runs.gram, runs.whole, by_order)))
 
     def asked(row: dict, block: TextBlock, runs: Runs, weight: np.ndarray, entries: Entries) -> tuple[np.ndarray, np.ndarray, Entries, np.ndarray]:
         """Which runs are repeated; which windows go out, as entries with their hashes."""
@@ -226,26 +234,24 @@ def map_repeated_windows(
         worth = weight if by_order else 1 + repeated
         return repeated, windows, Entries(hashes, hashes, worth[runs.run[windows]], by_order, ranges), hashes
 
-    def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, *found in opened(batches):
-            _, _, entries, hashes = asked(row, *found)
-            yield _parcel_batch(list(entries.parcels(row["block"].as_py(), hashes, None, by_order)))
-
-    def end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block, runs, weight, entries in opened(batches):
-            repeated, windows, sent, _ = asked(row, block, runs, weight, entries)
-            marks = repeated[runs.run]
-            single = _answers(row["more"].as_py())[sent.entry] & REPEATED > 0
-            if by_order:
-                single |= weight[runs.run[windows]] > sent.value[sent.entry]
-            marks[windows] |= single
-            yield pa.record_batch({"record": row["records"].values, **finish(block, runs.at[marks])})
-
-    answers = _judge(blocks.select("block", "data", "bytes", "offsets", "order").mapInArrow(send_runs, PARCEL), by_order)
+    def send_windows(row: dict, *found) -> pa.RecordBatch:
+        _, _, entries, hashes = asked(row, *found)
+        return _parcel_batch(list(entries.parcels(row["block"].as_py(), hashes, None, by_order)))
+
+    def end(row: dict, block: TextBlock, runs: Runs, weight: np.ndarray, entries: Entries) -> pa.RecordBatch:
+        repeated, windows, sent, _ = asked(row, block, runs, weight, entries)
+        marks = repeated[runs.run]
+        single = _answers(row["more"].as_py())[sent.entry] & REPEATED > 0
+        if by_order:
+            single |= weight[runs.run[windows]] > sent.value[sent.entry]
+        marks[windows] |= single
+        return pa.record_batch({"record": row["records"].values, **finish(block, runs.at[marks])})
+
+    answers = _judge(blocks.select("block", "data", "bytes", "offsets", "order").mapInArrow(each_block(send_runs), PARCEL), by_order)
     blocks = blocks.join(saved(answers), "block", "left")
     asked_for = blocks.select("block", "data", "bytes", "offsets", "order", "answers")
-    more = _judge(asked_for.mapInArrow(send_windows, PARCEL), by_order).withColumnRenamed("answers", "more")
-    return blocks.join(more, "block", "left").mapInArrow(end, f"record {record}, {schema}")
+    more = _judge(asked_for.mapInArrow(each_block(send_windows), PARCEL), by_order).withColumnRenamed("answers", "more")
+    return blocks.join(more, "block", "left").mapInArrow(each_block(end), f"record {record}, {schema}")
 
 
 def _kept_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
