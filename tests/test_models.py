@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.linalg import Vectors
@@ -168,3 +168,21 @@ def test_forest_grid_of_plain_values_picks_the_better(spark):
     got = [(r.num_trees, r.max_depth, r.chosen) for r in tuned.curve.orderBy("max_depth").collect()]
     assert got == [(5, 0, False), (5, 3, True)]
     assert tuned.model.getMaxDepth() == 3
+
+
+def _many_equal(spark, rows=3000):
+    """Rows with two features that tell most labels, in 12 kinds."""
+    return spark.range(rows).select(
+        "id",
+        array_to_vector(F.array((F.col("id") % 2).cast("double"), (F.col("id") % 3).cast("double"))).alias("features"),
+        F.when(F.col("id") % 7 == 0, 1 - F.col("id") % 2).otherwise(F.col("id") % 2).cast("double").alias("label"),
+    )
+
+
+def test_forest_of_many_equal_rows_holds_few(spark, monkeypatch):
+    monkeypatch.setattr(M, "SINGLE_DRAWS", 100, raising=False)
+    tuned = M.tune_forest(spark, _many_equal(spark), [{"numTrees": 5, "maxDepth": d} for d in (0, 2)], hard_labels=True)
+    drawn = tuned.model.summary.predictions
+    assert drawn.count() <= 100 + 12 * 3  # batches, and a rest for each kind and fold
+    assert drawn.agg(F.sum("weight")).first()[0] == pytest.approx(3000)
+    assert [(r.max_depth, r.chosen) for r in tuned.curve.collect()] == [(0, False), (2, True)]
