@@ -186,3 +186,12 @@ def test_forest_of_many_equal_rows_holds_few(spark, monkeypatch):
     assert drawn.count() <= 100 + 12 * 3  # batches, and a rest for each kind and fold
     assert drawn.agg(F.sum("weight")).first()[0] == pytest.approx(3000)
     assert [(r.max_depth, r.chosen) for r in tuned.curve.collect()] == [(0, False), (2, True)]
+
+
+def test_auc_over_batches_is_that_of_the_single_rows(spark, monkeypatch):
+    rows = _many_equal(spark)
+    single = M.tune_forest(spark, rows, [{"numTrees": 20, "maxDepth": 2}]).curve.first().mean_auc
+    monkeypatch.setattr(M, "SINGLE_DRAWS", 300, raising=False)
+    tuned = M.tune_forest(spark, rows, [{"numTrees": 20, "maxDepth": 2}])
+    assert tuned.curve.first().mean_auc == pytest.approx(single, abs=0.02)
+    assert tuned.model.summary.predictions.count() < 3000
