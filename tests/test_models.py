@@ -195,3 +195,13 @@ def test_auc_over_batches_is_that_of_the_single_rows(spark, monkeypatch):
     tuned = M.tune_forest(spark, rows, [{"numTrees": 20, "maxDepth": 2}])
     assert tuned.curve.first().mean_auc == pytest.approx(single, abs=0.02)
     assert tuned.model.summary.predictions.count() < 3000
+
+
+@pytest.mark.parametrize("tune", [M.tune_lasso_kfold, M.tune_lasso_holdout])
+def test_lasso_tuning_fits_equal_rows_once(spark, tune):
+    rows = _many_equal(spark)
+    tuned = tune(spark, rows, grid=(0.02, 0.1))
+    assert tuned.model.summary.numInstances <= 12 * 3  # each kind of row once in a fold
+    single = M.fit_lasso(rows, tuned.best_param)
+    assert tuned.model.intercept == pytest.approx(single.intercept, rel=1e-6)
+    assert list(tuned.model.coefficients) == pytest.approx(list(single.coefficients), rel=1e-6)
