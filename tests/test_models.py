@@ -205,3 +205,12 @@ def test_lasso_tuning_fits_equal_rows_once(spark, tune):
     single = M.fit_lasso(rows, tuned.best_param)
     assert tuned.model.intercept == pytest.approx(single.intercept, rel=1e-6)
     assert list(tuned.model.coefficients) == pytest.approx(list(single.coefficients), rel=1e-6)
+
+
+def test_every_row_counts_in_a_forest_of_batches(spark, monkeypatch):
+    monkeypatch.setattr(M, "SINGLE_DRAWS", 100)
+    rows = _many_equal(spark)
+    drawn = M.fit_forest(rows, M.forest(num_trees=3)).summary.predictions.groupBy("features", "label").agg(F.sum("weight").alias("n"))
+    want = rows.groupBy("features", "label").count()
+    got, want = ({(r[0], r[1]): r[2] for r in df.collect()} for df in (drawn, want))
+    assert got == pytest.approx(want)
