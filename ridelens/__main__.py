@@ -39,7 +39,7 @@ def describe(name: str) -> str:
 
     doc = getattr(jobs, name).__doc__
     if not doc:
-        for module in ("exploration", "profiles", "quality", "reviews", "sketches", "modeling"):
+        for module in ("exploration", "profiles", "quality", "reviews", "sketches", "modeling", "activity", "factors"):
             fn = getattr(importlib.import_module(f"ridelens.plans.{module}"), name, None)
             if fn is not None and fn.__doc__:
                 doc = fn.__doc__
