@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from ridelens import jobs
 from ridelens.operators import models as M
 from ridelens.plans import modeling as md
+from ridelens.session import reliable_checkpoint
 
 AS_OF = "2023-07-01"
 
@@ -214,3 +217,13 @@ def test_every_row_counts_in_a_forest_of_batches(spark, monkeypatch):
     want = rows.groupBy("features", "label").count()
     got, want = ({(r[0], r[1]): r[2] for r in df.collect()} for df in (drawn, want))
     assert got == pytest.approx(want)
+
+
+def test_a_checkpoint_writes_its_rows_once(spark):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    rows = spark.range(25_000)
+    saved = reliable_checkpoint(rows)
+    assert len(set(os.listdir(folder)) - before) == 1
+    assert saved.rdd.getNumPartitions() == 3 and saved.count() == 25_000
+    assert not rows.select("*").storageLevel.useMemory  # nothing stays held
