@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -210,6 +211,43 @@ def test_lasso_tuning_fits_equal_rows_once(spark, tune):
     assert list(tuned.model.coefficients) == pytest.approx(list(single.coefficients), rel=1e-6)
 
 
+@pytest.fixture(scope="module")
+def busy(spark):
+    """2000 rides of eight drivers: copies, unrated and cancelled rides, one driver without a known colour."""
+    day = dt.datetime(2023, 5, 1)
+    rides = [(i, i * i % 8, (i * 7 + i * i % 8) % 6 or None, int(i % 17 == 0), day) for i in range(2000)]
+    cars = [("red", "Ash"), ("blue", "ash "), ("red", "Birch"), ("grey", "Birch"), ("blue", "Cedar"), (None, "Ash"), ("grey", "Ash"), ("red", "Elm")]
+    drivers = [(d, dt.date(1960 + 3 * d, 1, 1), 2010 + d % 5, colour, make, d % 3) for d, (colour, make) in enumerate(cars)]
+    return md.Sources(
+        spark.createDataFrame(rides + rides[:50], "id long, driver_id long, star_rating int, cancelled int, ingested_at timestamp"),
+        spark.createDataFrame(drivers, "id long, birth_date date, vehicle_year int, vehicle_color string, vehicle_make string, home_block long"),
+        spark.createDataFrame([(i,) for i in range(0, 2000, 3)], "ride_id long"),
+        spark.createDataFrame([(0, 30000), (1, 52000), (2, 41000)], "block_group long, median_income int"),
+    )
+
+
+@pytest.fixture()
+def saved(monkeypatch):
+    """How many rows each checkpoint of a rating model's table holds."""
+    counts = []
+
+    def counted(df, *args):
+        rows = reliable_checkpoint(df, *args)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(md, "reliable_checkpoint", counted)
+    return counts
+
+
+def test_kfold_tuning_saves_counts_of_rides(spark, busy, saved):
+    curve = [tuple(r) for r in md.lasso_kfold_tuning(spark, busy, AS_OF).collect()]
+    assert len(saved) == 1 and saved[0] <= 8 * 2 * 6 * 3  # driver, review flag, rating or none, fold
+    single = M.tune_lasso_kfold(spark, md.regression_table(busy, AS_OF), seed=md.TUNING_SEED).curve.collect()
+    assert [c for _, _, c in curve] == [r.chosen for r in single]
+    assert [m for _, m, _ in curve] == pytest.approx([r.mean_rmse for r in single], rel=1e-9)
+
+
 def test_every_row_counts_in_a_forest_of_batches(spark, monkeypatch):
     monkeypatch.setattr(M, "SINGLE_DRAWS", 100)
     rows = _many_equal(spark)
