@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelens import jobs
 from ridelens.operators import models as M
+from ridelens.operators.features import keyed_split
 from ridelens.plans import modeling as md
 from ridelens.session import reliable_checkpoint
 
@@ -248,6 +249,17 @@ def test_kfold_tuning_saves_counts_of_rides(spark, busy, saved):
     assert [m for _, m, _ in curve] == pytest.approx([r.mean_rmse for r in single], rel=1e-9)
 
 
+def test_test_rides_are_predicted_from_counts_of_the_others(spark, busy, saved):
+    report = md.rating_regression(spark, busy, AS_OF, with_holdout=False)
+    got = {r.id: (r.star_rating, r.prediction) for r in report.test_predictions.collect()}
+    assert len(saved) == 1 and saved[0] <= 8 * 2 * 6 * 3 * 2
+    train, test = keyed_split(md.regression_table(busy, AS_OF), 0.8, md.SPLIT_SEED)
+    want = M.tune_lasso_kfold(spark, train, seed=md.TUNING_SEED).model.transform(test).collect()
+    assert {i: stars for i, (stars, _) in got.items()} == {r.id: r.star_rating for r in want}
+    assert [got[r.id][1] for r in want] == pytest.approx([r.prediction for r in want], rel=1e-6)
+    assert report.result.first().test_rows == len(want)
+
+
 def test_every_row_counts_in_a_forest_of_batches(spark, monkeypatch):
     monkeypatch.setattr(M, "SINGLE_DRAWS", 100)
     rows = _many_equal(spark)
